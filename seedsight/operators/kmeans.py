@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass, field
-from decimal import Decimal
+from decimal import Decimal, localcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,15 +49,35 @@ class Scaling:
 
 
 def fit_scaling(rows: DataFrame, features: list[str]) -> Scaling:
-    """Mean and population standard deviation of each feature (one pass).
-    A constant feature gets scale 1; without rows means and stds are null."""
-    aggs = []
+    """Mean and population standard deviation of each feature, in one pass.
+
+    The sums are exact decimals, so the fit does not depend on how rows are
+    partitioned or merged.  A constant feature gets std 0 and scale 1;
+    without rows means and stds are null."""
+    aggs = [F.count(F.lit(1)).alias("n")]
     for i, c in enumerate(features):
         v = F.col(c).cast("double")
-        aggs += [F.avg(v).alias(f"m{i}"), F.stddev_pop(v).alias(f"s{i}")]
+        aggs += [F.sum(v.cast(EXACT)).alias(f"s{i}"), F.sum((v * v).cast(EXACT)).alias(f"q{i}"),
+                 F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
     r = rows.agg(*aggs).first()
-    return Scaling(list(features), [r[f"m{i}"] for i in range(len(features))],
-                   [r[f"s{i}"] for i in range(len(features))])
+    n = r["n"]
+    means: list[float | None] = []
+    stds: list[float | None] = []
+    with localcontext() as ctx:
+        ctx.prec = 60
+        for i in range(len(features)):
+            if not n or r[f"s{i}"] is None:
+                means.append(None)
+                stds.append(None)
+                continue
+            s1, s2 = Decimal(r[f"s{i}"]), Decimal(r[f"q{i}"])
+            means.append(float(s1 / n))
+            if r[f"lo{i}"] == r[f"hi{i}"]:
+                stds.append(0.0)
+            else:
+                var = max((s2 - s1 * s1 / n) / n, Decimal(0))
+                stds.append(float(var.sqrt()))
+    return Scaling(list(features), means, stds)
 
 
 def z_name(feature: str) -> str:

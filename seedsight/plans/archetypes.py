@@ -22,7 +22,8 @@ from seedsight.functions.labels import direction, feature_label, importance_tier
 from seedsight.functions.numeric import ratio, round_half_even
 from seedsight.operators import kmeans
 from seedsight.operators.outcomes import eligible
-from seedsight.plans.matchups import underdogs_from
+from seedsight.plans.matchups import UNDERDOG_CTES, underdogs_from
+from seedsight.plans.sql import with_ctes
 from seedsight.sources.tables import RawTables
 
 log = logging.getLogger("seedsight")
@@ -332,3 +333,29 @@ def score_new_season_archetypes_query(spark: SparkSession, raw_dir: str, season:
     model, scored = score_new_season(underdogs_from(RawTables(spark, raw_dir)), season)
     model.save(spark, model_dir or scratch_dir(spark, "archetype_model"))
     return scored
+
+
+# ---------------------------------------------------------------- reference SQL
+
+def _clustering_rows_sql() -> str:
+    complete = " AND ".join(f"{c} IS NOT NULL AND NOT isnan(CAST({c} AS DOUBLE))" for c in CLUSTER_FEATURES)
+    return f"SELECT * FROM underdogs WHERE abs(SeedDiff) > 1 AND {complete}"
+
+
+def _scaling_sql() -> str:
+    parts = [f"""SELECT '{f}' AS feature, CAST({i + 1} AS BIGINT) AS position, avg(CAST({f} AS DOUBLE)) AS mean,
+       stddev_pop(CAST({f} AS DOUBLE)) AS std,
+       CASE WHEN coalesce(stddev_pop(CAST({f} AS DOUBLE)), 0) = 0 THEN 1.0
+            ELSE stddev_pop(CAST({f} AS DOUBLE)) END AS scale
+FROM clustering_rows""" for i, f in enumerate(CLUSTER_FEATURES)]
+    return "\nUNION ALL\n".join(parts)
+
+
+_CLUSTER_CTES = [("clustering_rows", _clustering_rows_sql()), ("scaling", _scaling_sql())]
+
+SCALING_PARAMETERS_SQL = with_ctes(UNDERDOG_CTES + _CLUSTER_CTES, "SELECT * FROM scaling")
+
+STANDARDIZED_FEATURES_SQL = with_ctes(UNDERDOG_CTES + _CLUSTER_CTES, "SELECT r.GameID, " + ", ".join(
+    f"(CAST(r.{f} AS DOUBLE) - (SELECT mean FROM scaling WHERE feature = '{f}'))"
+    f" / (SELECT scale FROM scaling WHERE feature = '{f}') AS {kmeans.z_name(f)}"
+    for f in CLUSTER_FEATURES) + " FROM clustering_rows r")
