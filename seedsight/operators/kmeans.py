@@ -4,19 +4,25 @@ Fitting follows the usual Spark ML pattern: the small model (feature means
 and scales, k x d centres) lives on the driver, every pass over the data is
 one distributed aggregate, and only per-cluster sums and counts come back.
 
-The Lloyd steps sum coordinates as exact decimals, so a centre does not
-depend on the order in which partitions are merged: the same assignment
-always gives bit-identical centres, which makes "no centre moved" an exact
-test for "no assignment changed" and the result independent of partitioning.
-Several random starts run side by side in the same passes.
+Each Lloyd step is one pass: Arrow batches are assigned to their nearest
+centre with NumPy inside ``mapInPandas`` (a vectorised kernel the SQL
+engine would otherwise have to compile anew for every set of centres), and
+each partition hands back one partial row per run and cluster, which Spark
+adds up.  Coordinates are summed as exact fixed-point integers, so a centre
+does not depend on how rows are partitioned or merged.  Several random
+starts run side by side in the same passes.
 """
 
 from __future__ import annotations
 
 import logging
+import math
 from dataclasses import dataclass, field
 from decimal import Decimal, localcontext
 
+import numpy as np
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -93,21 +99,47 @@ def standardize(rows: DataFrame, scaling: Scaling, keep: list[str]) -> DataFrame
 
 # ---------------------------------------------------------------- assignment
 
-def _distances(zcols: list[str], centres: list[list[float]]) -> list[Column]:
-    out = []
-    for c in centres:
-        terms = [(F.col(z) - F.lit(float(v))) * (F.col(z) - F.lit(float(v))) for z, v in zip(zcols, c)]
-        total = terms[0]
-        for t in terms[1:]:
-            total = total + t
-        out.append(total)
-    return out
+def nearest_np(X: np.ndarray, C: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Nearest centre of each row of X (ties to the lowest id) and the
+    squared Euclidean distance to it.  Every assignment in this module goes
+    through this one function, so fitting and scoring agree to the bit."""
+    D = ((X[:, None, :] - C[None, :, :]) ** 2).sum(axis=2)
+    a = D.argmin(axis=1)
+    return a, D[np.arange(len(X)), a]
+
+
+def assign(points: DataFrame, zcols: list[str], centres: list[list[float]], keep: list[str],
+           name: str = "Cluster", distance: str | None = None) -> DataFrame:
+    """``keep`` columns and the nearest centre of each point, computed on
+    Arrow batches."""
+    C = np.asarray(centres, dtype=float)
+    types = {f.name: f.dataType.simpleString() for f in points.schema.fields}
+    schema = ", ".join([f"`{c}` {types[c]}" for c in keep] + [f"`{name}` bigint"]
+                       + ([f"`{distance}` double"] if distance else []))
+
+    def run(batches):
+        for b in batches:
+            a, d2 = nearest_np(b[zcols].to_numpy(dtype=float), C)
+            out = b[keep].copy()
+            out[name] = a.astype("int64")
+            if distance:
+                out[distance] = np.sqrt(d2)
+            yield out
+
+    return points.select(*keep, *zcols).mapInPandas(run, schema)
 
 
 def nearest(zcols: list[str], centres: list[list[float]]) -> tuple[Column, Column]:
-    """(cluster id of the nearest centre, squared distance to it); ties go to
-    the lowest id."""
-    arr = F.array(*_distances(zcols, centres))
+    """Column expressions for (nearest centre id, squared distance), for use
+    inside SQL plans; ties go to the lowest id."""
+    dists = []
+    for c in centres:
+        total = None
+        for z, v in zip(zcols, c):
+            diff = F.col(z) - F.lit(float(v))
+            total = diff * diff if total is None else total + diff * diff
+        dists.append(total)
+    arr = F.array(*dists)
     best = F.array_min(arr)
     return (F.array_position(arr, best) - 1).cast("bigint"), best
 
@@ -124,25 +156,72 @@ class LloydRun:
     converged: bool = False
 
 
-def _centre_table(spark: SparkSession, runs: list[LloydRun], k: int, d: int) -> DataFrame:
-    """The current centres as one small row per run (k x d columns)."""
-    fields = [T.StructField("run", T.IntegerType(), False)] + [
-        T.StructField(f"_c{j}_{i}", T.DoubleType(), False) for j in range(k) for i in range(d)]
-    rows = [tuple([r] + [float(v) for c in run.centres for v in c]) for r, run in enumerate(runs)]
-    return spark.createDataFrame(rows, T.StructType(fields))
-
-
-def _nearest_columns(zcols: list[str], k: int) -> tuple[Column, Column]:
-    dists = []
-    for j in range(k):
-        total = None
-        for i, z in enumerate(zcols):
-            diff = F.col(z) - F.col(f"_c{j}_{i}")
-            total = diff * diff if total is None else total + diff * diff
-        dists.append(total)
-    arr = F.array(*dists)
-    best = F.array_min(arr)
-    return (F.array_position(arr, best) - 1).cast("bigint"), best
+_HALF = 26  # quantised values are split in two 26-bit halves for int64 sums
+
+
+def _fixed_point_bits(points: DataFrame, zcols: list[str]) -> list[int]:
+    """Per coordinate, the power of two that turns every value into an
+    integer of at most 53 bits, so sums of the integers are exact."""
+    r = points.agg(*[F.max(F.abs(F.col(z))).alias(z) for z in zcols]).first()
+    return [52 - int(math.ceil(math.log2((r[z] or 0.0) + 1.0))) for z in zcols]
+
+
+class _StepPlan:
+    """The parts of a Lloyd step that stay the same from step to step: the
+    projected points and the merge of partial rows (built once, since each
+    expression costs a round trip to the JVM)."""
+
+    def __init__(self, points: DataFrame, zcols: list[str], k: int):
+        d = len(zcols)
+        self.zcols, self.k, self.d = zcols, k, d
+        self.source = points.select(*zcols)
+        self.cols = (["run", "cluster", "n", "changed", "cost"] + [f"hi{i}" for i in range(d)]
+                     + [f"lo{i}" for i in range(d)])
+        self.schema = ", ".join(["run int", "cluster int", "n bigint", "changed bigint", "cost double"]
+                                + [f"hi{i} bigint" for i in range(d)] + [f"lo{i} bigint" for i in range(d)])
+        exact = T.DecimalType(38, 0)
+        self.keys = [F.col("run"), F.col("cluster")]
+        self.aggs = ([F.sum("n").alias("n"), F.sum("changed").alias("changed"), F.sum("cost").alias("cost")]
+                     + [F.sum(F.col(f"hi{i}").cast(exact)).alias(f"hi{i}") for i in range(d)]
+                     + [F.sum(F.col(f"lo{i}").cast(exact)).alias(f"lo{i}") for i in range(d)])
+
+    def run(self, runs: list[int], C: np.ndarray, P: np.ndarray | None, bits: list[int]) -> list:
+        """One Lloyd step for the given runs as a distributed aggregate.
+
+        On each partition, Arrow batches are assigned with NumPy and reduced
+        to per-(run, cluster) counts, costs, changed assignments and exact
+        integer coordinate sums; Spark adds the partial rows of all
+        partitions."""
+        k, d, zcols, cols = self.k, self.d, self.zcols, self.cols
+        scale = np.array([2.0 ** b for b in bits])
+
+        def partials(batches):
+            n = np.zeros((len(runs), k), dtype=np.int64)
+            changed = np.zeros((len(runs), k), dtype=np.int64)
+            cost = np.zeros((len(runs), k))
+            hi = np.zeros((len(runs), k, d), dtype=np.int64)
+            lo = np.zeros((len(runs), k, d), dtype=np.int64)
+            for b in batches:
+                X = b[zcols].to_numpy(dtype=float)
+                q = np.rint(X * scale).astype(np.int64)
+                qh, ql = q >> _HALF, q & ((1 << _HALF) - 1)
+                for slot in range(len(runs)):
+                    a, d2 = nearest_np(X, C[slot])
+                    moved = np.ones(len(X), dtype=bool) if P is None else nearest_np(X, P[slot])[0] != a
+                    n[slot] += np.bincount(a, minlength=k)
+                    changed[slot] += np.bincount(a, weights=moved, minlength=k).astype(np.int64)
+                    cost[slot] += np.bincount(a, weights=d2, minlength=k)
+                    for j in np.unique(a):
+                        m = a == j
+                        hi[slot, j] += qh[m].sum(axis=0)
+                        lo[slot, j] += ql[m].sum(axis=0)
+            rows = [[runs[slot], j, int(n[slot, j]), int(changed[slot, j]), float(cost[slot, j])]
+                    + hi[slot, j].tolist() + lo[slot, j].tolist()
+                    for slot in range(len(runs)) for j in range(k) if n[slot, j] > 0]
+            yield pd.DataFrame(rows, columns=cols)
+
+        return (self.source.mapInPandas(partials, self.schema)
+                .groupBy(*self.keys).agg(*self.aggs).collect())
 
 
 def lloyd(points: DataFrame, zcols: list[str], starts: list[list[list[float]]],
@@ -151,31 +230,25 @@ def lloyd(points: DataFrame, zcols: list[str], starts: list[list[list[float]]],
 
     Each step assigns every point to its nearest centre and replaces each
     centre by the mean of its points; an empty cluster keeps its centre.  A
-    run stops when no centre moves (so no assignment changes) or after
-    ``max_steps`` steps.  All runs share one pass per step: each point meets
-    every run's centres through a broadcast of the runs x k x d centre
-    table, and the centres are data rather than constants, so the compiled
-    step is reused from one step to the next.
+    run stops at the first step in which no assignment changes, or after
+    ``max_steps`` steps.  All active runs share one pass per step.  Sums are
+    exact (fixed-point integers), so a centre does not depend on how the
+    points are partitioned.
     """
-    spark = points.sparkSession
     k, d = len(starts[0]), len(zcols)
     runs = [LloydRun(centres=[list(map(float, c)) for c in s]) for s in starts]
-    n_runs = len(runs)
-    cluster, dist = _nearest_columns(zcols, k)
+    previous: list[list[list[float]] | None] = [None] * len(runs)
+    bits = _fixed_point_bits(points, zcols)
+    plan = _StepPlan(points, zcols, k)
     for step in range(1, max_steps + 1):
-        active = [r for r in range(n_runs) if not runs[r].converged]
+        active = [r for r in range(len(runs)) if not runs[r].converged]
         if not active:
             break
-        centres = F.broadcast(_centre_table(spark, runs, k, d))
-        sums = (points.select(F.explode(F.sequence(F.lit(0), F.lit(n_runs - 1))).alias("run"), *zcols)
-                .join(centres, "run")
-                .select("run", cluster.alias("cluster"), dist.alias("dist"), *zcols)
-                .groupBy("run", "cluster")
-                .agg(F.count(F.lit(1)).alias("n"), F.sum("dist").alias("cost"),
-                     *[F.sum(F.col(z).cast(EXACT)).alias(z) for z in zcols])
-                .collect())
-        by_run: dict[int, dict[int, tuple]] = {r: {} for r in range(n_runs)}
-        for row in sums:
+        C = np.array([runs[r].centres for r in active], dtype=float)
+        P = None if any(previous[r] is None for r in active) else np.array([previous[r] for r in active])
+        rows = plan.run(active, C, P, bits)
+        by_run: dict[int, dict[int, object]] = {r: {} for r in active}
+        for row in rows:
             by_run[row["run"]][row["cluster"]] = row
         for r in active:
             run = runs[r]
@@ -185,25 +258,24 @@ def lloyd(points: DataFrame, zcols: list[str], starts: list[list[list[float]]],
                 if row is None:
                     new.append(run.centres[j])
                     sizes.append(0)
-                else:
-                    n = row["n"]
-                    new.append([float(Decimal(row[z]) / n) for z in zcols])
-                    sizes.append(n)
+                    continue
+                n = int(row["n"])
+                new.append([(int(row[f"hi{i}"]) * (1 << _HALF) + int(row[f"lo{i}"])) / (n << bits[i])
+                            if bits[i] >= 0 else
+                            (int(row[f"hi{i}"]) * (1 << _HALF) + int(row[f"lo{i}"])) * (1 << -bits[i]) / n
+                            for i in range(d)])
+                sizes.append(n)
+            changed = sum(int(row["changed"]) for row in by_run[r].values())
             run.steps, run.sizes, run.means = step, sizes, new
-            run.cost = float(sum(row["cost"] or 0.0 for row in by_run[r].values()))
-            if new == run.centres:
+            run.cost = float(sum(row["cost"] for row in by_run[r].values()))
+            if previous[r] is not None and changed == 0:
                 run.converged = True
             elif step < max_steps:
+                previous[r] = run.centres
                 run.centres = new
     return runs
 
 
-def assign(points: DataFrame, zcols: list[str], centres: list[list[float]], keep: list[str],
-           name: str = "Cluster") -> DataFrame:
-    cl, _ = nearest(zcols, centres)
-    return points.select(*keep, cl.alias(name))
-
-
 # ---------------------------------------------------------------- starts
 
 def first_rows_start(points: DataFrame, zcols: list[str], order_col: str, k: int) -> list[list[float]]:

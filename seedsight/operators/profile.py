@@ -130,26 +130,26 @@ def histograms(df: DataFrame, columns: list[str], bins: int = 20) -> DataFrame:
 
 def correlations(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson r for every ordered pair of columns over the rows where both
-    are present (NaN counts as missing), in one pass: the upper triangle is
-    aggregated and mirrored.  r is null below two rows or when either column
-    is constant over them; r(a, a) is exactly 1 otherwise."""
-    vals = df.select(*[_value(c).alias(f"c{i}") for i, c in enumerate(columns)])
-    aggs, per = [], []
+    are present (NaN counts as missing).  Each row is expanded into the
+    upper triangle of pairs inside the scan and reduced by a partial
+    aggregate per pair, so only one small row per pair and partition is
+    shuffled; the triangle is then mirrored.  r is null below two rows or
+    when either column is constant over them; r(a, a) is exactly 1 otherwise."""
     k = len(columns)
-    for i in range(k):
-        for j in range(i, k):
-            x, y = F.col(f"c{i}"), F.col(f"c{j}")
-            tag = f"{i}_{j}"
-            aggs += [F.regr_count(y, x).alias(f"n{tag}"), F.regr_sxx(y, x).alias(f"sxx{tag}"),
-                     F.regr_syy(y, x).alias(f"syy{tag}"), F.regr_sxy(y, x).alias(f"sxy{tag}")]
-    stats = vals.agg(*aggs)
-    for i in range(k):
-        for j in range(k):
-            a, b = min(i, j), max(i, j)
-            tag = f"{a}_{b}"
-            n, sxx, syy, sxy = (F.col(f"{p}{tag}") for p in ("n", "sxx", "syy", "sxy"))
-            ok = (n >= 2) & (sxx > 0) & (syy > 0)
-            r = F.lit(1.0) if i == j else F.least(F.lit(1.0), F.greatest(F.lit(-1.0), sxy / F.sqrt(sxx * syy)))
-            per.append(F.struct(F.lit(columns[i]).alias("a"), F.lit(columns[j]).alias("b"),
-                                n.cast("bigint").alias("n"), F.when(ok, r).cast("double").alias("r")))
-    return _rows(stats, per)
+    pairs = [(i, j) for i in range(k) for j in range(i, k)]
+    vals = df.select(*[_value(c).alias(f"c{i}") for i, c in enumerate(columns)])
+    long = vals.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.col(f"c{i}").alias("x"), F.col(f"c{j}").alias("y"))
+        for i, j in pairs])))
+    stats = long.groupBy("i", "j").agg(
+        F.regr_count("y", "x").alias("n"), F.regr_sxx("y", "x").alias("sxx"),
+        F.regr_syy("y", "x").alias("syy"), F.regr_sxy("y", "x").alias("sxy"))
+    ok = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    r = F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(
+        F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))))
+    upper = stats.select("i", "j", F.col("n").cast("bigint").alias("n"), F.when(ok, r).cast("double").alias("r"))
+    mirrored = upper.unionByName(upper.where(F.col("i") != F.col("j"))
+                                 .select(F.col("j").alias("i"), F.col("i").alias("j"), "n", "r"))
+    names = F.array(*[F.lit(c) for c in columns])
+    return mirrored.select(F.element_at(names, F.col("i") + 1).alias("a"),
+                           F.element_at(names, F.col("j") + 1).alias("b"), "n", "r")

@@ -55,23 +55,25 @@ def _round_label(n: Column, r: Column) -> Column:
 
 
 def label_rounds(games: DataFrame, group_cols: list[str], order_cols: list[str],
-                 name: str = "Round") -> DataFrame:
+                 name: str = "Round", spread: int = 64) -> DataFrame:
     """Label each game's round from its position in its tournament.
 
     With n games in the group and position pos in ``order_cols`` order,
     r = n - pos + 1 picks the round; a group whose n is not a known format
-    is 'Unknown' throughout.  Group sizes come from a partial aggregate; only
-    groups of a known format (at most 67 rows) are ranked in a window.
+    is 'Unknown' throughout.  Group sizes come from a partial aggregate.
+    Positions are needed only in groups of a known format (at most 67
+    rows); the rows of any other group are spread over ``spread`` window
+    partitions by a hash, so an oversized group never lands in one task.
     """
     sizes = games.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
-    sized = games.join(sizes, group_cols)
-    known = sized.where(F.col("_n").isin(*KNOWN_FORMATS))
-    w = Window.partitionBy(*group_cols).orderBy(*order_cols)
-    labelled = (known.withColumn("_r", F.col("_n") - F.row_number().over(w) + 1)
-                .withColumn(name, _round_label(F.col("_n"), F.col("_r")))
-                .drop("_r"))
-    unknown = sized.where(~F.col("_n").isin(*KNOWN_FORMATS)).withColumn(name, F.lit(UNKNOWN_ROUND))
-    return labelled.unionByName(unknown).drop("_n")
+    known = F.col("_n").isin(*KNOWN_FORMATS)
+    spread_key = F.when(known, F.lit(0)).otherwise(F.pmod(F.xxhash64(*order_cols), F.lit(spread)))
+    w = Window.partitionBy(*group_cols, "_spread").orderBy(*order_cols)
+    return (games.join(sizes, group_cols)
+            .withColumn("_spread", spread_key)
+            .withColumn("_r", F.col("_n") - F.row_number().over(w) + 1)
+            .withColumn(name, F.when(known, _round_label(F.col("_n"), F.col("_r"))).otherwise(F.lit(UNKNOWN_ROUND)))
+            .drop("_n", "_spread", "_r"))
 
 
 def round_depth(round_col: Column) -> Column:

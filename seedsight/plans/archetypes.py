@@ -71,10 +71,11 @@ class Clustering:
 
 
 def _prepare(frame: DataFrame) -> tuple[kmeans.Scaling, DataFrame]:
-    rows = clustering_rows(frame)
+    """Checkpoint the clustering rows once (every k-means step scans them),
+    fit the scaling on the checkpoint and standardise on top of it."""
+    rows = kmeans.materialize_points(clustering_rows(frame).select("GameID", *CLUSTER_FEATURES))
     scaling = kmeans.fit_scaling(rows, CLUSTER_FEATURES)
-    points = kmeans.materialize_points(kmeans.standardize(rows, scaling, ["GameID"]))
-    return scaling, points
+    return scaling, kmeans.standardize(rows, scaling, ["GameID"])
 
 
 def fit_fixed_start(frame: DataFrame, k: int = K, max_steps: int = kmeans.MAX_STEPS) -> Clustering:
@@ -229,8 +230,7 @@ class ArchetypeModel:
         scaling = kmeans.Scaling(self.features, self.means, self.scales)
         points = kmeans.standardize(rows, scaling, ["GameID"])
         zcols = [kmeans.z_name(f) for f in self.features]
-        cl, d2 = kmeans.nearest(zcols, self.centres)
-        return points.select("GameID", cl.alias("Cluster"), F.sqrt(d2).alias("distance"))
+        return kmeans.assign(points, zcols, self.centres, ["GameID"], distance="distance")
 
     def save(self, spark: SparkSession, path: str) -> None:
         payload = json.dumps({"features": self.features, "means": self.means, "scales": self.scales,

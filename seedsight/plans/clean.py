@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from seedsight.functions.keys import team_season_key
 from seedsight.functions.seeds import is_valid_seed_code, seed_number, seed_region
 from seedsight.operators.dedup import earliest_per_key, latest_per_key
+from seedsight.operators.joins import broadcast_if_small
 from seedsight.operators.names import resolve_names
 from seedsight.operators.outcomes import flag_upsets
 from seedsight.operators.schema_checks import drop_columns, require_columns
@@ -120,8 +121,9 @@ def clean_tournament_games(results: DataFrame, seeds: DataFrame, team_names: Dat
         .select("Season", "CompID", "DayNum", "WTeamID", "WScore", "LTeamID", "LScore",
                 "SourceOrder", "LoadedAt")
     ).drop("LoadedAt")
+    games = label_rounds(games, ["CompID", "Season"], ["DayNum", "SourceOrder"])
     lookup = seed_lookup(seeds, first_season)
-    names = resolve_names(team_names, mapping).select("TeamID", "resolved_name")
+    names = broadcast_if_small(resolve_names(team_names, mapping).select("TeamID", "resolved_name"))
     for side in ("W", "L"):
         games = (games
                  .join(lookup.select("Season", F.col("TeamID").alias(f"{side}TeamID"),
@@ -132,7 +134,6 @@ def clean_tournament_games(results: DataFrame, seeds: DataFrame, team_names: Dat
                        f"{side}TeamID", "left")
                  .withColumn(f"{side}TeamSeason", team_season_key(f"{side}TeamName")))
     games = flag_upsets(games)
-    games = label_rounds(games, ["CompID", "Season"], ["DayNum", "SourceOrder"])
     games = gapless_sequence(games, ["Season", "DayNum", "SourceOrder"], "GameID")
     return games.select(*GAME_COLUMNS)
 
