@@ -126,7 +126,7 @@ def assign(points: DataFrame, zcols: list[str], centres: list[list[float]], keep
                 out[distance] = np.sqrt(d2)
             yield out
 
-    return points.select(*keep, *zcols).mapInPandas(run, schema)
+    return points.select(*keep, *[z for z in zcols if z not in keep]).mapInPandas(run, schema)
 
 
 def nearest(zcols: list[str], centres: list[list[float]]) -> tuple[Column, Column]:

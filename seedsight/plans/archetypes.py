@@ -24,6 +24,7 @@ from seedsight.operators import kmeans
 from seedsight.operators.outcomes import eligible
 from seedsight.plans.matchups import UNDERDOG_CTES, underdogs_from
 from seedsight.plans.sql import with_ctes
+from seedsight.session import cut_lineage
 from seedsight.sources.tables import RawTables
 
 log = logging.getLogger("seedsight")
@@ -54,20 +55,29 @@ class Clustering:
     run: kmeans.LloydRun | None
     renumber: dict[int, int] | None = None
 
-    @property
-    def assignment(self) -> DataFrame:
-        """(GameID, Cluster) for every clustering row."""
-        if not self.centres:
-            return self.points.select("GameID", F.lit(None).cast("bigint").alias("Cluster")).limit(0)
-        out = kmeans.assign(self.points, ZCOLS, self.centres, ["GameID"])
-        if self.renumber:
-            mapping = F.create_map(*[x for a, b in self.renumber.items() for x in (F.lit(a), F.lit(b))])
-            out = out.withColumn("Cluster", mapping[F.col("Cluster")].cast("bigint"))
-        return out
+    _assigned: DataFrame | None = None
 
     @property
     def assigned_points(self) -> DataFrame:
-        return self.assignment.join(self.points, "GameID")
+        """GameID, Cluster and the standardised features of every clustering
+        row, checkpointed the first time it is needed so that every report
+        reads the same assignment without recomputing it."""
+        if self._assigned is None:
+            keep = ["GameID", *ZCOLS]
+            if not self.centres:
+                out = self.points.select("GameID", F.lit(None).cast("bigint").alias("Cluster"), *ZCOLS).limit(0)
+            else:
+                out = kmeans.assign(self.points, ZCOLS, self.centres, keep)
+                if self.renumber:
+                    mapping = F.create_map(*[x for a, b in self.renumber.items() for x in (F.lit(a), F.lit(b))])
+                    out = out.withColumn("Cluster", mapping[F.col("Cluster")].cast("bigint"))
+            self._assigned = cut_lineage(out.select("GameID", "Cluster", *ZCOLS))
+        return self._assigned
+
+    @property
+    def assignment(self) -> DataFrame:
+        """(GameID, Cluster) for every clustering row."""
+        return self.assigned_points.select("GameID", "Cluster")
 
 
 def _prepare(frame: DataFrame) -> tuple[kmeans.Scaling, DataFrame]:
@@ -159,21 +169,31 @@ def feature_importance(c: Clustering) -> DataFrame:
             .select("feature", "variance", "tier", "rank"))
 
 
-def _ranked_centres(c: Clustering) -> DataFrame:
+def _ranked(centres: DataFrame) -> DataFrame:
     w = Window.partitionBy("Cluster").orderBy(F.abs("z").desc(), "position")
-    return cluster_centres(c).withColumn("rank", F.row_number().over(w).cast("bigint"))
+    return centres.withColumn("rank", F.row_number().over(w).cast("bigint"))
 
 
-def top_cluster_features(c: Clustering, k: int = 5) -> DataFrame:
-    return (_ranked_centres(c).where(F.col("rank") <= k)
+def top_features(centres: DataFrame, k: int = 5) -> DataFrame:
+    """The k features of largest |z| per cluster (ties by position), with
+    label and direction; ``centres`` has Cluster, feature, position, z."""
+    return (_ranked(centres).where(F.col("rank") <= k)
             .select("Cluster", "rank", "feature", feature_label(F.col("feature")).alias("label"), "z",
                     direction(F.col("z")).alias("direction")))
 
 
+def top_cluster_features(c: Clustering, k: int = 5) -> DataFrame:
+    return top_features(cluster_centres(c), k)
+
+
 def cluster_descriptions(c: Clustering, k: int = 3) -> DataFrame:
+    return describe_centres(cluster_centres(c), k)
+
+
+def describe_centres(centres: DataFrame, k: int = 3) -> DataFrame:
     """'Strong: a, b' and 'Weak: c' from the top three features, in rank
     order, joined by a newline; an empty part is left out."""
-    top = (_ranked_centres(c).where(F.col("rank") <= k)
+    top = (_ranked(centres).where(F.col("rank") <= k)
            .select("Cluster", F.struct("rank", polarity_label(F.col("feature"), F.col("z")).alias("text"),
                                        is_strength(F.col("feature"), F.col("z")).alias("strong")).alias("t")))
     items = top.groupBy("Cluster").agg(F.array_sort(F.collect_list("t")).alias("items"))

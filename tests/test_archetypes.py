@@ -113,3 +113,45 @@ def test_score_new_season(spark, sf001):
     assert rows and all(0 <= r.Cluster < 5 and r.distance >= 0 for r in rows)
     train = frame.where(F.col("Season") < 2024)
     assert A.fit_model(train).centres == model.centres
+
+
+def test_description_of_printed_centres(spark):
+    # the four largest centres of one published cluster, the rest near zero
+    rows = [(0, "Diff_TO", 4, -0.85), (0, "Diff_FT_Rate", 6, 0.66), (0, "Diff_AdjOE", 8, -0.63),
+            (0, "Diff_OR", 5, 0.61), (0, "Diff_Luck", 1, 0.01)]
+    centres = spark.createDataFrame(rows, "Cluster bigint, feature string, position bigint, z double")
+    text = A.describe_centres(centres).collect()[0].description
+    assert text == "Strong: Turnover Rate, Adj. Off. Efficiency\nWeak: FT Rate"
+    top = A.top_features(centres, 2).orderBy("rank").collect()
+    assert [(r.feature, r.label, r.direction) for r in top] == [
+        ("Diff_TO", "Turnover Rate", "↓"), ("Diff_FT_Rate", "FT Rate", "↑")]
+
+
+def test_seed_gap_and_win_share_polarity(spark):
+    rows = [(1, "SeedDiff", 16, 1.2), (1, "Diff_WinPct", 15, 0.9), (1, "Diff_Luck", 1, 0.5),
+            (2, "SeedDiff", 16, -1.2), (2, "Diff_WinPct", 15, -0.9), (2, "Diff_Luck", 1, -0.5)]
+    centres = spark.createDataFrame(rows, "Cluster bigint, feature string, position bigint, z double")
+    got = {r.Cluster: r.description for r in A.describe_centres(centres).collect()}
+    assert got[1] == "Strong: Win %\nWeak: Large Seed Gap, Luck"
+    assert got[2] == "Strong: Small Seed Gap, Luck\nWeak: Win %"
+
+
+def test_approx_quantiles_rank_error(spark, sf001):
+    from seedsight.plans import profiling
+    from seedsight.plans.matchups import eligible_underdogs
+    got = profiling.approx_cohort_quantiles_query(spark, sf001).collect()
+    frame = eligible_underdogs(underdogs_from(RawTables(spark, sf001))).toPandas()
+    assert got
+    for r in got:
+        vals = frame.loc[frame.Upset == r.Upset, r.feature].dropna().to_numpy(dtype=float)
+        n = len(vals)
+        assert r.value in set(vals)
+        assert (vals < r.value).sum() <= r.q * n + 0.01 * n
+        assert (vals <= r.value).sum() >= r.q * n - 0.01 * n
+
+
+def test_archetype_report_covers_all_rows(spark, sf0001):
+    rep = A.archetype_report_query(spark, sf0001).collect()
+    frame = underdogs_from(RawTables(spark, sf0001))
+    assert sum(r.n_games for r in rep) == A.clustering_rows(frame).count()
+    assert all(r.description for r in rep)
