@@ -157,6 +157,7 @@ class LloydRun:
 
 
 _HALF = 26  # quantised values are split in two 26-bit halves for int64 sums
+LOCAL_MERGE_PARTITIONS = 64
 
 
 def _fixed_point_bits(points: DataFrame, zcols: list[str]) -> list[int]:
@@ -175,6 +176,9 @@ class _StepPlan:
         d = len(zcols)
         self.zcols, self.k, self.d = zcols, k, d
         self.source = points.select(*zcols)
+        # With few partitions the partial rows (partitions x runs x k) are few
+        # enough to add up on the driver, which saves a shuffle per step.
+        self.merge_locally = points.rdd.getNumPartitions() <= LOCAL_MERGE_PARTITIONS
         self.cols = (["run", "cluster", "n", "changed", "cost"] + [f"hi{i}" for i in range(d)]
                      + [f"lo{i}" for i in range(d)])
         self.schema = ", ".join(["run int", "cluster int", "n bigint", "changed bigint", "cost double"]
@@ -220,8 +224,15 @@ class _StepPlan:
                     for slot in range(len(runs)) for j in range(k) if n[slot, j] > 0]
             yield pd.DataFrame(rows, columns=cols)
 
-        return (self.source.mapInPandas(partials, self.schema)
-                .groupBy(*self.keys).agg(*self.aggs).collect())
+        parts = self.source.mapInPandas(partials, self.schema)
+        if not self.merge_locally:
+            return parts.groupBy(*self.keys).agg(*self.aggs).collect()
+        merged: dict[tuple[int, int], dict] = {}
+        for row in parts.collect():
+            acc = merged.setdefault((row["run"], row["cluster"]), {c: 0 for c in self.cols[2:]})
+            for c in self.cols[2:]:
+                acc[c] += row[c]
+        return [dict(run=r, cluster=j, **acc) for (r, j), acc in merged.items()]
 
 
 def lloyd(points: DataFrame, zcols: list[str], starts: list[list[list[float]]],

@@ -355,7 +355,7 @@ def score_new_season_archetypes_query(spark: SparkSession, raw_dir: str, season:
     return scored
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements
 
 def _clustering_rows_sql() -> str:
     complete = " AND ".join(f"{c} IS NOT NULL AND NOT isnan(CAST({c} AS DOUBLE))" for c in CLUSTER_FEATURES)

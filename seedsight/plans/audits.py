@@ -174,7 +174,7 @@ def approx_name_cardinality_query(spark: SparkSession, raw_dir: str) -> DataFram
     return approx_name_cardinality({t: raw[t] for t in STAT_TABLES})
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements
 
 TABLE_INVENTORY_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS \"table\", count(*) AS n_rows, CAST({len(RAW_SCHEMAS[t])} AS BIGINT) AS n_columns FROM {t}"

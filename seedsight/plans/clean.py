@@ -266,7 +266,7 @@ def stat_teams_job(spark: SparkSession, raw_dir: str, out_dir: str | None = None
     return _clean_job(spark, clean_stat_teams(RawTables(spark, raw_dir).teams), out_dir, "teams")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements
 
 SEED_CODE_RE2 = "[WXYZ](0[1-9]|1[0-6])[ab]?"
 

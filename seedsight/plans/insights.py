@@ -153,7 +153,7 @@ def rank_gap_upset_curve_query(spark: SparkSession, raw_dir: str) -> DataFrame:
     return rank_gap_upset_curve(matchups_from(RawTables(spark, raw_dir)))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements
 
 _GAMES = [("clean_games", CLEAN_GAMES_SQL)]
 

@@ -106,7 +106,7 @@ def approx_cohort_quantiles_query(spark: SparkSession, raw_dir: str) -> DataFram
     return profile.approx_quantiles(frame, CLUSTER_FEATURES)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements
 
 def _feature_list(features: list[str]) -> str:
     return ", ".join(f"('{c}', {i + 1})" for i, c in enumerate(features))

@@ -1,4 +1,4 @@
-"""Helpers to compose the reference SQL texts kept beside each query.
+"""Helpers to compose the SQL statements kept beside each query.
 
 Each query that has one keeps a DuckDB SQL text stating what it returns,
 over the raw tables registered as views under their own names; tests run it

@@ -132,7 +132,7 @@ def stream_upset_tally_job(spark: SparkSession, raw_dir: str, out_dir: str | Non
         .select("CompID", "Season", "n_games", "n_seeded", "n_upsets")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements
 
 FIRST_DELIVERIES_SQL = """
 SELECT * EXCLUDE (rn) FROM (

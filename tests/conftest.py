@@ -1,5 +1,5 @@
 """Shared fixtures: one local Spark session, the data folders, and a DuckDB
-runner for the reference SQL texts kept beside the queries."""
+runner for the SQL statements kept beside the queries."""
 
 from __future__ import annotations
 

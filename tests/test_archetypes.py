@@ -155,3 +155,11 @@ def test_archetype_report_covers_all_rows(spark, sf0001):
     frame = underdogs_from(RawTables(spark, sf0001))
     assert sum(r.n_games for r in rep) == A.clustering_rows(frame).count()
     assert all(r.description for r in rep)
+
+
+def test_distributed_merge_gives_same_clusters(spark, fixed, monkeypatch):
+    from seedsight.operators import kmeans
+    monkeypatch.setattr(kmeans, "LOCAL_MERGE_PARTITIONS", 0)
+    start = kmeans.first_rows_start(fixed.points, A.ZCOLS, "GameID", 5)
+    run = kmeans.lloyd(fixed.points.repartition(3), A.ZCOLS, [start])[0]
+    assert run.centres == fixed.centres

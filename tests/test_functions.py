@@ -71,3 +71,23 @@ def test_histogram_edges(spark):
     assert rows[("a", 1)] == 1 and rows[("a", 20)] == 1
     assert sum(v for (f, _), v in rows.items() if f == "a") == 2
     assert rows[("c", 11)] == 2
+
+
+def test_gapless_sequence_is_ordered_and_partition_free(spark):
+    from seedsight.operators.sequencing import gapless_sequence
+    # made-up keys: a hot season holding most rows, ties broken by the last column
+    rows = [(2010 if i % 3 else 2000 + i % 7, i % 5, 10_000 - i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "Season bigint, DayNum bigint, SourceOrder bigint")
+    expected = sorted(rows)
+    for parts in (1, 7):
+        got = gapless_sequence(df.repartition(parts), ["Season", "DayNum", "SourceOrder"], "id") \
+            .orderBy("id").collect()
+        assert [r.id for r in got] == list(range(1, len(rows) + 1))
+        assert [(r.Season, r.DayNum, r.SourceOrder) for r in got] == expected
+
+
+def test_oversized_group_is_unknown(spark):
+    df = spark.createDataFrame([(1, 1, i // 10, i) for i in range(500)],
+                               "CompID bigint, Season bigint, DayNum bigint, SourceOrder bigint")
+    rounds = {r.Round for r in label_rounds(df, ["CompID", "Season"], ["DayNum", "SourceOrder"]).collect()}
+    assert rounds == {"Unknown"}
