@@ -38,3 +38,16 @@ class RawTables:
         if name.startswith("_") or name not in RAW_SCHEMAS:
             raise AttributeError(name)
         return self[name]
+
+
+def register_tables(spark: SparkSession, paths: dict[str, str], fmt: str = "parquet") -> list[str]:
+    """Create or replace a temporary view per table, so SQL can name them."""
+    for name, path in paths.items():
+        spark.read.format(fmt).load(path).createOrReplaceTempView(name)
+    return sorted(paths)
+
+
+def mapping_table(spark: SparkSession, pairs: dict[str, str]) -> DataFrame:
+    """A name dictionary as the two-column provenance table
+    (``results_name``, ``stats_name``), one row per pair."""
+    return spark.createDataFrame(sorted(pairs.items()), "results_name string, stats_name string")

@@ -91,3 +91,36 @@ def test_oversized_group_is_unknown(spark):
                                "CompID bigint, Season bigint, DayNum bigint, SourceOrder bigint")
     rounds = {r.Round for r in label_rounds(df, ["CompID", "Season"], ["DayNum", "SourceOrder"]).collect()}
     assert rounds == {"Unknown"}
+
+
+def test_selection_helpers(spark):
+    from seedsight.operators.selection import filter_seasons, preview, project, select_features
+    df = spark.createDataFrame([(s, s * 2) for s in (2009, 2010, 2024, 2025)], "Season bigint, Diff_x bigint")
+    assert [r.Season for r in filter_seasons(df, 2010, 2025).orderBy("Season").collect()] == [2010, 2024]
+    assert project(df, ["Diff_x"], prefix="W_").columns == ["W_Diff_x"]
+    assert select_features(df) == ["Diff_x"]
+    assert [r.Season for r in preview(df, ["Season"], 2).collect()] == [2009, 2010]
+
+
+def test_mapping_table_and_views(spark, sf0001):
+    import os
+    from seedsight.operators.names import canonicalize
+    from seedsight.sources.tables import mapping_table, register_tables
+    # made-up names
+    m = mapping_table(spark, {"Kent": "Kent St."})
+    df = spark.createDataFrame([("Kent",), ("Duke",), (None,)], "n string")
+    assert [r.n for r in canonicalize(df, ["n"], m).collect()] == ["Kent St.", "Duke", None]
+    register_tables(spark, {"seeds_view": os.path.join(sf0001, "tourney_seeds.parquet")})
+    assert spark.sql("SELECT count(*) FROM seeds_view").first()[0] > 0
+
+
+def test_csv_round_trip(spark):
+    import tempfile
+    from seedsight.sources.files import read_csv, write_table
+    # made-up rows with a quote, a comma and a null
+    df = spark.createDataFrame([(1, 'a "b", c'), (2, None)], "id bigint, s string")
+    out = tempfile.mkdtemp(prefix="csv-")
+    assert write_table(df, out, "t", formats=("csv", "parquet"))
+    back = read_csv(spark, f"{out}/t.csv", schema=df.schema)
+    assert sorted(map(tuple, back.collect()), key=lambda r: r[0]) == [(1, 'a "b", c'), (2, None)]
+    assert not write_table(df.limit(0), out, "empty")
