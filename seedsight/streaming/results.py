@@ -53,7 +53,13 @@ def ingest_results(stream: DataFrame, table_dir: str, checkpoint_dir: str, trigg
 
 
 def read_game_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.schema(TOURNEY_RESULTS).parquet(table_dir).select(*RESULT_COLUMNS)
+    """The ingested games; empty when no batch has been written."""
+    try:
+        return spark.read.schema(TOURNEY_RESULTS).parquet(table_dir).select(*RESULT_COLUMNS)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return spark.createDataFrame([], TOURNEY_RESULTS)
+        raise
 
 
 def season_format_tally(stream: DataFrame, first_season: int = FIRST_SEASON) -> DataFrame:

@@ -106,6 +106,10 @@ def upsert_stat_snapshots_job(spark: SparkSession, raw_dir: str, out_dir: str |
     """Merge ratings, four_factors and height; return the merged ratings."""
     out = out_dir or scratch_dir(spark, "snapshots")
     merged = upsert_tables(spark, {t: table_path(raw_dir, t) for t in ("ratings", "four_factors", "height")}, out)
+    if merged["ratings"] is None:
+        fields = {f.name: f.dataType.simpleString() for f in RAW_SCHEMAS["ratings"].fields}
+        fields["TeamSeason"] = "string"
+        return spark.createDataFrame([], ", ".join(f"{c} {fields[c]}" for c in MERGED_COLUMNS["ratings"]))
     return merged["ratings"]
 
 
