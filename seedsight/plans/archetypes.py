@@ -227,6 +227,18 @@ def archetype_profiles(c: Clustering) -> DataFrame:
                     is_strength(F.col("feature"), F.col("z")).alias("strength")))
 
 
+def archetype_mix_by_season(c: Clustering) -> DataFrame:
+    """Per season and cluster: games, their share of the season's clustered
+    games, and upsets, to see whether the kinds of underdog drift."""
+    games = c.assignment.join(c.frame.select("GameID", "Season", "Upset"), "GameID")
+    per = games.groupBy("Season", "Cluster").agg(F.count(F.lit(1)).alias("n_games"),
+                                                 F.count_if(F.col("Upset") == 1).alias("n_upsets"))
+    totals = games.groupBy("Season").agg(F.count(F.lit(1)).alias("_season_games"))
+    return (per.join(totals, "Season")
+            .withColumn("share", ratio(F.col("n_games"), F.col("_season_games")))
+            .select("Season", "Cluster", "n_games", "share", "n_upsets"))
+
+
 def archetype_summary(c: Clustering) -> DataFrame:
     """One row per archetype: size, upsets, rate, seeds and description."""
     return (cluster_outcomes(c).join(cluster_seed_profile(c), "Cluster")
@@ -340,6 +352,10 @@ def archetype_profiles_query(spark: SparkSession, raw_dir: str) -> DataFrame:
     return archetype_profiles(_fixed(spark, raw_dir))
 
 
+def archetype_mix_by_season_query(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return archetype_mix_by_season(_fixed(spark, raw_dir))
+
+
 def archetype_report_query(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The whole analysis: best-of-ten k-means archetypes with size, upset
     rate, seeds and description."""

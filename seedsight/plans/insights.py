@@ -52,6 +52,18 @@ def upset_rate_by_seed_pair(games: DataFrame) -> DataFrame:
             .withColumn("dog_win_rate", ratio(F.col("n_dog_wins"), F.col("n_games"))))
 
 
+def upset_rate_by_seed_gap(games: DataFrame) -> DataFrame:
+    """How often the worse seed wins, by the size of the seed gap, over
+    games where both seeds are known; the curve behind the choice of a
+    minimum gap for calling a win an upset."""
+    seeded = games.where(F.col("SeedDiff").isNotNull())
+    return (seeded.groupBy("SeedDiff")
+            .agg(F.count(F.lit(1)).alias("n_games"),
+                 F.count_if(F.col("WSeed") > F.col("LSeed")).alias("n_dog_wins"),
+                 F.count_if(F.col("Upset") == 1).alias("n_upsets"))
+            .withColumn("dog_win_rate", ratio(F.col("n_dog_wins"), F.col("n_games"))))
+
+
 def seed_win_rates(games: DataFrame) -> DataFrame:
     """Each game is a win for seed WSeed and a loss for seed LSeed."""
     sides = games.select(F.explode(F.array(
@@ -131,6 +143,10 @@ def upset_rate_by_seed_pair_query(spark: SparkSession, raw_dir: str) -> DataFram
     return upset_rate_by_seed_pair(_games(spark, raw_dir))
 
 
+def upset_rate_by_seed_gap_query(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return upset_rate_by_seed_gap(_games(spark, raw_dir))
+
+
 def seed_win_rates_query(spark: SparkSession, raw_dir: str) -> DataFrame:
     return seed_win_rates(_games(spark, raw_dir))
 
@@ -177,6 +193,12 @@ SELECT least(WSeed, LSeed) AS fav_seed, greatest(WSeed, LSeed) AS dog_seed, coun
 FROM clean_games WHERE WSeed IS NOT NULL AND LSeed IS NOT NULL
 GROUP BY least(WSeed, LSeed), greatest(WSeed, LSeed)""")
 
+UPSET_RATE_BY_SEED_GAP_SQL = with_ctes(_GAMES, """
+SELECT SeedDiff, count(*) AS n_games, CAST(count_if(WSeed > LSeed) AS BIGINT) AS n_dog_wins,
+       CAST(count_if(Upset = 1) AS BIGINT) AS n_upsets,
+       CAST(count_if(WSeed > LSeed) AS DOUBLE) / count(*) AS dog_win_rate
+FROM clean_games WHERE SeedDiff IS NOT NULL GROUP BY SeedDiff""")
+
 SEED_WIN_RATES_SQL = with_ctes(_GAMES, """
 SELECT seed, CAST(sum(win) AS BIGINT) AS n_wins, CAST(count(*) - sum(win) AS BIGINT) AS n_losses,
        count(*) AS n_games, CAST(sum(win) AS DOUBLE) / count(*) AS win_rate

@@ -163,3 +163,13 @@ def test_distributed_merge_gives_same_clusters(spark, fixed, monkeypatch):
     start = kmeans.first_rows_start(fixed.points, A.ZCOLS, "GameID", 5)
     run = kmeans.lloyd(fixed.points.repartition(3), A.ZCOLS, [start])[0]
     assert run.centres == fixed.centres
+
+
+def test_archetype_mix_by_season(fixed):
+    rows = A.archetype_mix_by_season(fixed).collect()
+    by_season = {}
+    for r in rows:
+        by_season.setdefault(r.Season, []).append(r)
+    for season_rows in by_season.values():
+        assert sum(r.share for r in season_rows) == pytest.approx(1.0)
+    assert sum(r.n_games for r in rows) == fixed.points.count()

@@ -8,6 +8,7 @@ CASES = [
     ("upset_rate_by_season", insights.upset_rate_by_season_query, insights.UPSET_RATE_BY_SEASON_SQL),
     ("upset_rate_by_seed_pair", insights.upset_rate_by_seed_pair_query, insights.UPSET_RATE_BY_SEED_PAIR_SQL),
     ("seed_win_rates", insights.seed_win_rates_query, insights.SEED_WIN_RATES_SQL),
+    ("upset_rate_by_seed_gap", insights.upset_rate_by_seed_gap_query, insights.UPSET_RATE_BY_SEED_GAP_SQL),
     ("team_tournament_history", insights.team_tournament_history_query, insights.TEAM_TOURNAMENT_HISTORY_SQL),
     ("margin_by_round", insights.margin_by_round_query, insights.MARGIN_BY_ROUND_SQL),
     ("conference_upset_rates", insights.conference_upset_rates_query, insights.CONFERENCE_UPSET_RATES_SQL),
