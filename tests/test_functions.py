@@ -124,3 +124,31 @@ def test_csv_round_trip(spark):
     back = read_csv(spark, f"{out}/t.csv", schema=df.schema)
     assert sorted(map(tuple, back.collect()), key=lambda r: r[0]) == [(1, 'a "b", c'), (2, None)]
     assert not write_table(df.limit(0), out, "empty")
+
+
+def test_yearly_json_and_materialize(spark):
+    import json
+    import os
+    import tempfile
+    from pyspark.sql import types as T
+    from seedsight.sources.files import materialize, read_csv
+    from seedsight.sources.landing import read_batches, read_yearly_json
+    root = tempfile.mkdtemp(prefix="landed-")
+    # made-up yearly payloads: arrays of records, the second year lacks a column
+    payloads = {2023: [{"TeamName": "A", "Season": 2023, "Wins": 20}],
+                2024: [{"TeamName": "B", "Season": 2024}]}
+    for year, records in payloads.items():
+        folder = os.path.join(root, "ratings", f"year={year}")
+        os.makedirs(folder)
+        with open(os.path.join(folder, "part.json"), "w") as fh:
+            json.dump(records, fh)
+    schema = T.StructType([T.StructField("TeamName", T.StringType()), T.StructField("Season", T.LongType()),
+                           T.StructField("Wins", T.LongType())])
+    rows = sorted(read_yearly_json(spark, root, "ratings", schema).collect(), key=lambda r: r.Season)
+    assert [(r.TeamName, r.Season, r.Wins, r.year) for r in rows] == [("A", 2023, 20, 2023), ("B", 2024, None, 2024)]
+    both = read_batches(spark, [os.path.join(root, "ratings", f"year={y}") for y in payloads], schema, fmt="json")
+    assert both.count() == 2
+    stored = materialize(both, tempfile.mkdtemp(prefix="mat-"), "ratings")
+    assert stored.count() == 2
+    missing = read_csv(spark, os.path.join(root, "absent.csv"), schema=schema, missing_ok=True)
+    assert missing.count() == 0 and missing.columns == ["TeamName", "Season", "Wins"]
