@@ -33,7 +33,12 @@ RESULT_COLUMNS = [f.name for f in TOURNEY_RESULTS.fields]
 
 
 def ingest_results(stream: DataFrame, table_dir: str, checkpoint_dir: str, trigger_once: bool = True):
-    """Start the ingest of ``stream`` into the game table at ``table_dir``."""
+    """Start the ingest of ``stream`` into the game table at ``table_dir``.
+
+    The table is stored as ``batch_id=<n>/Season=<y>/`` so readers prune
+    by season.  Each batch is checked against the stored game keys alone
+    (one long column of the columnar files), since nothing promises that a
+    re-delivery repeats every attribute of the first delivery."""
     spark = stream.sparkSession
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -45,7 +50,8 @@ def ingest_results(stream: DataFrame, table_dir: str, checkpoint_dir: str, trigg
         except Exception as exc:  # no batch has been written yet
             if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
                 raise
-        first.select(*RESULT_COLUMNS).write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
+        (first.select(*RESULT_COLUMNS).write.mode("overwrite").partitionBy("Season")
+         .parquet(f"{table_dir}/batch_id={batch_id}"))
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if trigger_once else writer
