@@ -152,3 +152,27 @@ def test_yearly_json_and_materialize(spark):
     assert stored.count() == 2
     missing = read_csv(spark, os.path.join(root, "absent.csv"), schema=schema, missing_ok=True)
     assert missing.count() == 0 and missing.columns == ["TeamName", "Season", "Wins"]
+
+
+def test_reframing_ignores_which_side_won(spark):
+    from seedsight.features import RANK_FEATURES, REFRAMED_COLUMNS
+    from seedsight.plans.matchups import matchup_columns, underdog_frame
+    cols = matchup_columns()
+    # made-up matchup: a 12 seed beats a 5 seed, then the same game with sides swapped
+    base = {c: None for c in cols}
+    base.update(GameID=1, Season=2015, CompID=1, WSeed=12, LSeed=5, WTeamName="Dog", LTeamName="Fav", Upset=1)
+    for i, f in enumerate(RANK_FEATURES):
+        base[f.name] = float(i - 7) if f.name != "Diff_AdjEM" else 3.0
+    base["Diff_WinPct"] = -0.125
+    swapped = dict(base, GameID=2, WSeed=5, LSeed=12, WTeamName="Fav", LTeamName="Dog", Upset=0)
+    for f in REFRAMED_COLUMNS:
+        swapped[f] = -base[f]
+    schema = ", ".join(f"{c} {'string' if c.endswith('Name') or c in ('Round', 'WTeamSeason', 'LTeamSeason') else 'double'}"
+                       for c in cols)
+    def cast(v):
+        return float(v) if isinstance(v, int) else v
+    df = spark.createDataFrame([tuple(cast(base[c]) for c in cols), tuple(cast(swapped[c]) for c in cols)], schema)
+    a, b = sorted(underdog_frame(df).collect(), key=lambda r: r.GameID)
+    for f in REFRAMED_COLUMNS:
+        assert a[f] == b[f]
+    assert (a.Dog_Team, a.Fav_Team, a.SeedDiff) == (b.Dog_Team, b.Fav_Team, b.SeedDiff) == ("Dog", "Fav", 7)
