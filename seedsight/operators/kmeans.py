@@ -313,6 +313,79 @@ def random_starts(points: DataFrame, zcols: list[str], k: int, runs: int, seed:
     return starts
 
 
+_MASK64 = (1 << 64) - 1
+
+
+def _uniform(ids: np.ndarray, run: int, step: int, seed: int) -> np.ndarray:
+    """A uniform number in (0, 1) per id, from a splitmix64 hash of (id,
+    run, step, seed): reproducible and independent of row order."""
+    with np.errstate(over="ignore"):
+        x = ids.astype(np.uint64) ^ np.uint64((seed * 0x9E3779B97F4A7C15 + run * 0xBF58476D1CE4E5B9
+                                                + step * 0x94D049BB133111EB) & _MASK64)
+        x = x + np.uint64(0x9E3779B97F4A7C15)
+        x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+        x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+        x = x ^ (x >> np.uint64(31))
+    return ((x >> np.uint64(11)).astype(np.float64) + 0.5) / float(1 << 53)
+
+
+def kmeans_pp_starts(points: DataFrame, zcols: list[str], k: int, runs: int, seed: int,
+                     id_col: str = "GameID") -> list[list[list[float]]]:
+    """k-means++ starts for ``runs`` runs at once: the first centre of a run
+    is a uniformly chosen point, each next one a point chosen with
+    probability proportional to its squared distance from the nearest
+    centre chosen so far.  Each choice is one pass: every point gets the
+    seeded exponential key log(u) / weight, and the largest key per run
+    wins (a weighted sample of one); partitions return their best row per
+    run.  Points already chosen have weight 0 and are never chosen again."""
+    chosen: list[list[list[float]]] = [[] for _ in range(runs)]
+    source = points.select(id_col, *zcols)
+    schema = ", ".join(["run int", "key double", "id bigint"] + [f"`{z}` double" for z in zcols])
+    merge_locally = points.rdd.getNumPartitions() <= LOCAL_MERGE_PARTITIONS
+    for step in range(k):
+        C = [np.asarray(c, dtype=float) for c in chosen]
+
+        def pick(batches, C=C, step=step):
+            best: dict[int, tuple] = {}
+            for b in batches:
+                X = b[zcols].to_numpy(dtype=float)
+                ids = b[id_col].to_numpy()
+                for r in range(runs):
+                    if step == 0:
+                        w = np.ones(len(X))
+                    else:
+                        w = nearest_np(X, C[r])[1]
+                    u = _uniform(ids, r, step, seed)
+                    with np.errstate(divide="ignore"):
+                        key = np.where(w > 0, np.log(u) / np.where(w > 0, w, 1.0), -np.inf)
+                    i = int(np.argmax(key))
+                    cand = (float(key[i]), -int(ids[i]), X[i].tolist())
+                    if np.isfinite(cand[0]) and (r not in best or cand[:2] > best[r][:2]):
+                        best[r] = cand
+            rows = [[r, kk, -neg] + x for r, (kk, neg, x) in best.items()]
+            yield pd.DataFrame(rows, columns=["run", "key", "id"] + zcols)
+
+        parts = source.mapInPandas(pick, schema)
+        if merge_locally:
+            rows = parts.collect()
+        else:
+            rows = (parts.groupBy("run").agg(F.max_by(F.struct("key", (-F.col("id")).alias("neg"), *zcols),
+                                                      F.struct("key", (-F.col("id")).alias("neg"))).alias("b"))
+                    .select("run", "b.key", (-F.col("b.neg")).alias("id"), *[F.col(f"b.`{z}`") for z in zcols])
+                    .collect())
+        winners: dict[int, tuple] = {}
+        for row in rows:
+            cand = (row["key"], -row["id"], [row[z] for z in zcols])
+            if row["run"] not in winners or cand[:2] > winners[row["run"]][:2]:
+                winners[row["run"]] = cand
+        for r in range(runs):
+            if r in winners:
+                chosen[r].append(winners[r][2])
+            elif chosen[r]:
+                chosen[r].append(list(chosen[r][-1]))  # fewer distinct points than k
+    return chosen
+
+
 def materialize_points(points: DataFrame) -> DataFrame:
     """Checkpoint the points every step scans, cutting the cleaning lineage."""
     return cut_lineage(points)

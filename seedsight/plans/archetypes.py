@@ -103,11 +103,12 @@ def fit_fixed_start(frame: DataFrame, k: int = K, max_steps: int = kmeans.MAX_ST
 
 def fit_restarts(frame: DataFrame, k: int = K, runs: int = RESTARTS, seed: int = SEED,
                  max_steps: int = kmeans.MAX_STEPS) -> Clustering:
-    """k-means from ``runs`` seeded random starts, all iterated in the same
-    passes; keeps the lowest-cost run among those without an empty cluster.
-    Clusters are renumbered by decreasing size, ties by smallest GameID."""
+    """k-means from ``runs`` seeded k-means++ starts, all iterated in the
+    same passes; keeps the lowest-cost run among those without an empty
+    cluster.  Clusters are renumbered by decreasing size, ties by smallest
+    GameID."""
     scaling, points = _prepare(frame)
-    starts = kmeans.random_starts(points, ZCOLS, k, runs, seed)
+    starts = kmeans.kmeans_pp_starts(points, ZCOLS, k, runs, seed)
     starts = [s for s in starts if s]
     if not starts:
         return Clustering(frame, scaling, points, [], None)

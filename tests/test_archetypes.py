@@ -173,3 +173,13 @@ def test_archetype_mix_by_season(fixed):
     for season_rows in by_season.values():
         assert sum(r.share for r in season_rows) == pytest.approx(1.0)
     assert sum(r.n_games for r in rows) == fixed.points.count()
+
+
+def test_kmeans_pp_starts_are_distinct_and_partition_free(fixed):
+    from seedsight.operators import kmeans
+    a = kmeans.kmeans_pp_starts(fixed.points, A.ZCOLS, 5, 3, 42)
+    b = kmeans.kmeans_pp_starts(fixed.points.repartition(4), A.ZCOLS, 5, 3, 42)
+    assert a == b
+    for start in a:
+        assert len({tuple(c) for c in start}) == 5
+    assert a != kmeans.kmeans_pp_starts(fixed.points, A.ZCOLS, 5, 3, 7)
