@@ -15,7 +15,6 @@ Parquet folders are what every Spark installation has.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from seedsight.functions.keys import team_season_key
 from seedsight.operators.dedup import latest_per_key

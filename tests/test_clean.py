@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from seedsight.plans import clean
 from seedsight.sources.tables import RawTables

@@ -1,6 +1,6 @@
 import pytest
 
-from seedsight.plans import audits, clean, insights
+from seedsight.plans import audits, insights
 from tests.oracle import assert_same
 
 CASES = [
