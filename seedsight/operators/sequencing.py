@@ -55,15 +55,16 @@ def _round_label(n: Column, r: Column) -> Column:
 
 
 def label_rounds(games: DataFrame, group_cols: list[str], order_cols: list[str],
-                 name: str = "Round", spread: int = 64) -> DataFrame:
+                 name: str = "Round", spread: int = 1 << 20) -> DataFrame:
     """Label each game's round from its position in its tournament.
 
     With n games in the group and position pos in ``order_cols`` order,
     r = n - pos + 1 picks the round; a group whose n is not a known format
     is 'Unknown' throughout.  Group sizes come from a partial aggregate.
     Positions are needed only in groups of a known format (at most 67
-    rows); the rows of any other group are spread over ``spread`` window
-    partitions by a hash, so an oversized group never lands in one task.
+    rows); the rows of any other group are spread over up to ``spread``
+    window partitions by a hash of their order columns, so an oversized
+    group is split evenly across all tasks instead of landing in one.
     """
     sizes = games.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
     known = F.col("_n").isin(*KNOWN_FORMATS)
