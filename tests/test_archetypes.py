@@ -183,3 +183,18 @@ def test_kmeans_pp_starts_are_distinct_and_partition_free(fixed):
     for start in a:
         assert len({tuple(c) for c in start}) == 5
     assert a != kmeans.kmeans_pp_starts(fixed.points, A.ZCOLS, 5, 3, 7)
+
+
+def test_scores_are_nearest_fitted_centres(spark, sf001, tmp_path):
+    frame = underdogs_from(RawTables(spark, sf001))
+    model, scored = A.score_new_season(frame, 2024)
+    model.save(spark, str(tmp_path / "model"))
+    loaded = A.ArchetypeModel.load(spark, str(tmp_path / "model"))
+    assert loaded.centres == model.centres and loaded.scales == model.scales
+    rows = A.clustering_rows(frame.where(F.col("Season") == 2024)).toPandas().sort_values("GameID")
+    Z = (rows[CLUSTER_FEATURES].to_numpy(dtype=float) - np.array(model.means)) / np.array(model.scales)
+    d = np.sqrt(((Z[:, None, :] - np.array(model.centres)[None]) ** 2).sum(-1))
+    got = scored.orderBy("GameID").toPandas()
+    assert list(got.GameID) == list(rows.GameID)
+    assert list(got.Cluster) == list(d.argmin(1))
+    assert np.allclose(got.distance, d.min(1))
