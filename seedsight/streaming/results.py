@@ -25,7 +25,7 @@ from seedsight.operators.dedup import earliest_per_key
 from seedsight.operators.sequencing import KNOWN_FORMATS
 from seedsight.plans.clean import FIRST_SEASON, SEED_CODE_RE2
 from seedsight.schemas import TOURNEY_RESULTS
-from seedsight.session import scratch_dir
+from seedsight.session import cut_lineage, scratch_dir
 from seedsight.sources.tables import RawTables, table_path
 from seedsight.streaming.sources import stream_files
 
@@ -76,9 +76,11 @@ def season_format_tally(stream: DataFrame, first_season: int = FIRST_SEASON) ->
 
 def upset_tally(stream: DataFrame, seeds: DataFrame) -> DataFrame:
     """Running games, seeded games and upsets per tournament; seeds are a
-    static lookup by (Season, TeamID)."""
-    lookup = (seeds.where(is_valid_seed_code("Seed"))
-              .groupBy("Season", "TeamID").agg(F.min(seed_number("Seed")).alias("Seed")))
+    static lookup by (Season, TeamID), materialised once in the checkpoint
+    folder so that micro-batches read it instead of re-aggregating the seed
+    table every trigger."""
+    lookup = cut_lineage(seeds.where(is_valid_seed_code("Seed"))
+                         .groupBy("Season", "TeamID").agg(F.min(seed_number("Seed")).alias("Seed")))
     games = stream.dropDuplicates(["SourceOrder"]).select("SourceOrder", "Season", "CompID", "WTeamID", "LTeamID")
     for side in ("W", "L"):
         games = games.join(lookup.select("Season", F.col("TeamID").alias(f"{side}TeamID"),
