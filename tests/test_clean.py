@@ -37,3 +37,16 @@ def test_clean_stats_match_sql(spark, odd):
     assert_same(clean.clean_four_factors(raw.four_factors), clean.CLEAN_FOUR_FACTORS_SQL, odd)
     assert_same(clean.clean_height(raw.height), clean.CLEAN_HEIGHT_SQL, odd)
     assert_same(clean.clean_stat_teams(raw.teams), clean.CLEAN_STAT_TEAMS_SQL, odd)
+
+
+def test_warnings_for_unknown_formats_and_unmatched_names(spark, odd, caplog):
+    import logging
+    from seedsight.plans import audits
+    caplog.set_level(logging.WARNING, logger="seedsight")
+    raw = RawTables(spark, odd)
+    games = clean.games_from(raw)
+    n_unknown = clean.warn_unknown_formats(games)
+    n_unmatched = audits.warn_unmatched(audits.name_audit(games, clean.seeds_from(raw), raw.four_factors))
+    text = caplog.text
+    assert n_unknown > 0 and "format of unknown rounds" in text
+    assert n_unmatched > 0 and "statistics source lacks" in text
