@@ -198,3 +198,16 @@ def test_scores_are_nearest_fitted_centres(spark, sf001, tmp_path):
     assert list(got.GameID) == list(rows.GameID)
     assert list(got.Cluster) == list(d.argmin(1))
     assert np.allclose(got.distance, d.min(1))
+
+
+def test_standardized_features_laws(spark, odd):
+    z = A.standardized_features_query(spark, odd).toPandas()
+    params = {r.feature: r for r in A.scaling_parameters_query(spark, odd).collect()}
+    rows = A.clustering_rows(underdogs_from(RawTables(spark, odd))).toPandas().set_index("GameID").loc[z.GameID]
+    for f in CLUSTER_FEATURES:
+        col = z[f"z_{f}"].to_numpy()
+        assert abs(col.mean()) < 1e-9
+        if params[f].std:
+            assert col.std() == pytest.approx(1.0, abs=1e-9)
+        back = col * params[f].scale + params[f].mean
+        assert np.allclose(back, rows[f].to_numpy(dtype=float))
