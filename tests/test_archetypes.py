@@ -211,3 +211,11 @@ def test_standardized_features_laws(spark, odd):
             assert col.std() == pytest.approx(1.0, abs=1e-9)
         back = col * params[f].scale + params[f].mean
         assert np.allclose(back, rows[f].to_numpy(dtype=float))
+
+
+def test_example_games_match_pandas(fixed):
+    got = A.cluster_example_games(fixed).toPandas().sort_values(["Cluster", "rank"])
+    games = fixed.assignment.join(fixed.frame.select("GameID", "Season"), "GameID").toPandas()
+    for cluster, part in games.groupby("Cluster"):
+        expected = part.sort_values(["Season", "GameID"], ascending=[False, True]).GameID.head(10).tolist()
+        assert got[got.Cluster == cluster].GameID.tolist() == expected
