@@ -219,3 +219,17 @@ def test_example_games_match_pandas(fixed):
     for cluster, part in games.groupby("Cluster"):
         expected = part.sort_values(["Season", "GameID"], ascending=[False, True]).GameID.head(10).tolist()
         assert got[got.Cluster == cluster].GameID.tolist() == expected
+
+
+def test_importance_and_top_features_match_numpy(fixed):
+    C = np.array(fixed.centres)
+    var = C.var(axis=0, ddof=1)
+    imp = {r.feature: r for r in A.feature_importance(fixed).collect()}
+    for i, f in enumerate(CLUSTER_FEATURES):
+        assert imp[f].variance == pytest.approx(var[i], abs=1e-9)
+    order = sorted(range(len(CLUSTER_FEATURES)), key=lambda i: (-var[i], i))
+    assert [imp[CLUSTER_FEATURES[i]].rank for i in order] == list(range(1, 17))
+    top = A.top_cluster_features(fixed).toPandas()
+    for j, c in enumerate(C):
+        expected = [CLUSTER_FEATURES[i] for i in sorted(range(16), key=lambda i: (-abs(c[i]), i))[:5]]
+        assert top[top.Cluster == j].sort_values("rank").feature.tolist() == expected
