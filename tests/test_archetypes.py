@@ -233,3 +233,15 @@ def test_importance_and_top_features_match_numpy(fixed):
     for j, c in enumerate(C):
         expected = [CLUSTER_FEATURES[i] for i in sorted(range(16), key=lambda i: (-abs(c[i]), i))[:5]]
         assert top[top.Cluster == j].sort_values("rank").feature.tolist() == expected
+
+
+def test_profile_ranks_follow_upset_rates(fixed):
+    out = {r.Cluster: r for r in A.cluster_outcomes(fixed).collect()}
+    order = sorted(out, key=lambda c: (-out[c].upset_rate, c))
+    prof = A.archetype_profiles(fixed).toPandas()
+    for rank, cluster in enumerate(order, 1):
+        assert set(prof[prof.Cluster == cluster].cluster_rank) == {rank}
+    win = prof[prof.feature == "Diff_WinPct"]
+    assert (win.strength == (win.z > 0)).all()
+    gap = prof[prof.feature == "SeedDiff"]
+    assert (gap.strength == (gap.z <= 0)).all()
