@@ -36,3 +36,18 @@ def test_approx_name_cardinality_within_bounds(spark, odd):
         names, pairs = rows[0]
         assert abs(got[t].approx_names - names) <= 0.05 * names
         assert abs(got[t].approx_team_seasons - pairs) <= 0.05 * pairs
+
+
+def test_format_and_round_laws(spark, odd):
+    from seedsight.plans import clean
+    from seedsight.sources.tables import RawTables
+    games = clean.games_from(RawTables(spark, odd))
+    n = games.count()
+    formats = audits.tournament_formats(games).collect()
+    assert sum(r.n_games for r in formats) == n
+    by_round = insights.upset_rate_by_round(games).collect()
+    assert sum(r.n_games for r in by_round) == n
+    assert all(r.n_upsets <= r.n_eligible <= r.n_games for r in by_round)
+    history = insights.team_tournament_history(games).collect()
+    assert all(r.n_wins <= r.n_games for r in history)
+    assert sum(r.n_wins for r in history) == n
