@@ -1,8 +1,9 @@
 """Exact duplicates by sorting texts.
 
-Spark samples splitters and range-partitions the normalised texts, each
-partition sorts its share (spilling to disk where needed), and equal texts,
-now neighbours, are compared in full.  A text with more copies than a
+Spark samples splitters and range-partitions the normalised texts by their
+first characters and then a hash, so that splitters stay short; each partition
+sorts its share (spilling to disk where needed), and equal texts, now
+neighbours, are compared in full.  A text with more copies than a
 partition should hold is dealt out in slices; the slices' heads, a few rows,
 are compared in full once more to join them.
 """
@@ -40,9 +41,10 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                 .select("body_hash", F.ceil(F.col("count") / share).alias("slices")))
     dealt = (texts.join(F.broadcast(frequent), "body_hash", "left")
              .withColumn("slice", F.coalesce(F.pmod(F.xxhash64("id"), F.col("slices")), F.lit(0)))
-             .select("id", "body", "slice", F.col("slices").isNotNull().alias("sliced"))
-             .repartitionByRange("body", "slice"))
-    order = Window.partitionBy("body", "slice").orderBy(F.col("id").asc_nulls_last())
+             .select("id", "body", F.left("body", F.lit(32)).alias("start"), "body_hash", "slice",
+                     F.col("slices").isNotNull().alias("sliced"))
+             .repartitionByRange("start", "body_hash", "slice"))
+    order = Window.partitionBy("start", "body_hash", "slice", "body").orderBy(F.col("id").asc_nulls_last())
     run = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     runs = saved(dealt.select(
         "id", "sliced", F.sha2("body", 256).alias("text_sha256"),
