@@ -8,7 +8,9 @@ follows from the costs at the number of sets in the band.  Sets that share an
 entry are compared exactly.
 
 A group of near copies shares many entries.  Its members are compared with one
-of them first; only members that this leaves apart are compared in pairs.
+of them first.  Only members that this leaves apart meet in pairs, and only if
+their sizes and the parities of their n-grams' hashes allow it: sets differ in
+at least as many n-grams as they do in parities.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seedsight.llm.components import components
@@ -32,6 +34,8 @@ BAND = 1.25
 #: cost of an accidental candidate, in index entries
 CANDIDATE_COST = 4.0
 ELEMENT = np.uint64((1 << 48) - 1)
+#: 64-bit words of parities for each set
+PARITIES = 16
 
 
 def ngram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -144,16 +148,29 @@ def _index(docs: DataFrame, n: int, plan: np.ndarray, similarity: Fraction) -> D
 
 
 def _elements(docs: DataFrame, n: int) -> DataFrame:
-    """``set_id`` and ``elements`` (8 bytes each) of each row."""
+    """``set_id``, ``elements`` (8 bytes each), their number and ``parities`` of each row."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_parts(batches):
             elements, starts = ngram_sets(batch.column(1), n)
             data = elements.tobytes()
+            row = np.repeat(np.arange(len(starts) - 1), np.diff(starts)) * (64 * PARITIES)
+            odd = np.bincount(row + (elements % (64 * PARITIES)).astype(np.int64), minlength=64 * PARITIES * (len(starts) - 1)) % 2
+            parities = np.packbits(odd.astype(np.uint8)).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(set_names(elements, starts)),
-                 pa.array([data[8 * a:8 * b] for a, b in zip(starts, starts[1:])], pa.binary())], ["set_id", "elements"])
+                 pa.array([data[8 * a:8 * b] for a, b in zip(starts, starts[1:])], pa.binary()), pa.array(np.diff(starts)),
+                 pa.FixedSizeListArray.from_arrays(pa.array(parities), PARITIES).cast(pa.list_(pa.int64()))],
+                ["set_id", "elements", "size", "parities"])
 
-    return docs.mapInArrow(run, "set_id long, elements binary")
+    return docs.mapInArrow(run, "set_id long, elements binary, size long, parities array<long>")
+
+
+def _may_be_similar(similarity: Fraction) -> Column:
+    """Whether the sets of a pair (columns size, parities, other_size, other_parities) can be similar."""
+    apart = sum((F.bit_count(F.get("parities", F.lit(i)).bitwiseXOR(F.get("other_parities", F.lit(i)))) for i in range(PARITIES)), F.lit(0))
+    top, bottom = similarity.numerator, similarity.denominator
+    least, most = F.least("size", "other_size"), F.greatest("size", "other_size")
+    return (least * bottom >= most * top) & (apart * (bottom + top) <= (least + most) * (bottom - top))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
@@ -204,10 +221,11 @@ def similar_groups(docs: DataFrame, n: int = 5, similarity: float | Fraction = F
     apart = shared.join(joined.select(F.col("node").alias("b"), "component"), "b", "left").select(
         "entry", "b", F.coalesce("component", "b").alias("component"))
     split = apart.groupBy("entry").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("entry")
-    rest = saved(apart.join(split, "entry"), "apart")
-    other = rest.select("entry", F.col("b").alias("a"), F.col("component").alias("other"))
-    pairs = rest.join(other, "entry").where("other < component").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    more = saved(_verified(pairs.distinct().join(links, ["a", "b"], "left_anti"), sets, similarity), "similar")
+    rest = saved(apart.join(split, "entry").join(sets.select(F.col("set_id").alias("b"), "size", "parities"), "b"), "apart")
+    other = rest.select("entry", F.col("b").alias("a"), F.col("component").alias("other"),
+                        F.col("size").alias("other_size"), F.col("parities").alias("other_parities"))
+    pairs = rest.join(other, "entry").where((F.col("other") < F.col("component")) & _may_be_similar(similarity)).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    more = saved(_verified(pairs.distinct(), sets, similarity), "similar")
     links = links.union(more)
     grouped = members.join(components(links).withColumnRenamed("node", "set_id"), "set_id")
     first = grouped.groupBy("component").agg(F.min("first_id").alias("least"))
