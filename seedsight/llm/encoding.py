@@ -23,18 +23,37 @@ SEAM = re.compile(r"(?<=\S) (?=\S)")
 
 
 class _Chunks(dict):
-    """Ids of a chunk, as little-endian bytes; ``lead`` stood before it."""
+    """Ids of chunks, as little-endian bytes; ``lead`` stood before each."""
 
     def __init__(self, tokenizer, lead: str) -> None:
         super().__init__()
         self.tokenizer, self.lead = tokenizer, lead
-
-    def __missing__(self, chunk: str) -> bytes:
-        ids = self.tokenizer.encode(self.lead + chunk, add_special_tokens=False).ids
-        found = np.array(ids, "<u4").tobytes()
-        if len(self) < REMEMBERED and len(chunk) < 200:
-            self[chunk] = found
-        return found
+        self.stops = {stop: self.ids([stop])[0] for stop in ".,"}
+
+    def ids(self, chunks: list[str]) -> list[bytes]:
+        """The ids of each chunk as it stands, all from one call."""
+        found = self.tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
+        ends = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(chunks) + 1)) * 4
+        data = np.array(found.ids, "<u4").tobytes()
+        return [data[a:b] for a, b in zip(ends, ends[1:])]
+
+    def learn(self, chunks: list[str]) -> None:
+        """Add ``chunks``.  A stop after letters is always a token of its own."""
+        if len(self) > REMEMBERED:
+            self.clear()
+        new = {c for c in chunks if c not in self}
+        stopped = {c for c in new if c[-1:] in self.stops and c[:-1].isalpha()}
+        whole = [c for c in new - stopped | {c[:-1] for c in stopped} if c not in self]
+        if whole:
+            self.update(zip(whole, self.ids([self.lead + c for c in whole])))
+        self.update((c, self[c[:-1]] + self.stops[c[-1]]) for c in stopped)
+
+    def joined(self, chunks: list[str]) -> bytes:
+        try:
+            return b"".join(map(self.__getitem__, chunks))
+        except KeyError:
+            self.learn(chunks)
+            return b"".join(map(self.__getitem__, chunks))
 
 
 class TextEncoder:
@@ -54,7 +73,7 @@ class TextEncoder:
         if not text:
             return b""
         first, *later = SEAM.split(text) if MIXED_SPACE.search(text) else text.split(" ")
-        return self.first[first] + b"".join(map(self.later.__getitem__, later))
+        return self.first.joined([first]) + self.later.joined(later)
 
 
 @lru_cache(maxsize=2)

@@ -63,10 +63,17 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that ``mark_copies`` keeps, with all their columns.
-    Ids are expected to be unique; of rows with one id all stay or none."""
-    dropped = mark_copies(docs, id_col, text_col).where("not kept").select(id_col)
-    return docs.join(dropped, id_col, "left_anti")
+    """The rows of ``docs``, with all their columns, that stand for their text.
+
+    Of rows that repeat an id and its text one stays.  Rows without an id all
+    stay, since nothing tells which of them to keep."""
+    marked = mark_copies(docs, id_col, text_col).where(f"not kept and `{id_col}` is not null")
+    same = F.col(id_col) == F.col("keep_id")
+    rest = docs.join(marked.where(~same).select(id_col).distinct(), id_col, "left_anti")
+    repeated = marked.where(same).select(id_col).distinct()
+    once = (rest.join(repeated, id_col, "left_semi").withColumn("normalised text", normalised(F.col(text_col)))
+            .dropDuplicates([id_col, "normalised text"]).drop("normalised text"))
+    return rest.join(repeated, id_col, "left_anti").unionByName(once).select(docs.columns)
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

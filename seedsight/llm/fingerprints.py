@@ -72,19 +72,25 @@ def subset_hashes(found: Column) -> Column:
 
 
 def fingerprints(docs: DataFrame, words: DataFrame, keys: Sequence[str] = ("doc_id",), text_col: str = "text") -> DataFrame:
-    """``keys`` and ``fingerprint`` of each text, for a lexicon ``words``.
+    """``docs`` with ``fingerprint`` in place of the text, for a lexicon ``words``.
 
     A fingerprint is 16 digits for all terms of the text, lexicon or not, and
     then the hashes of the subsets.  Null texts count as empty and have a
-    fingerprint too.  Rows with equal keys should have equal texts."""
-    every = docs.select(*keys, F.sort_array(F.transform(terms(F.col(text_col)), lambda t: F.xxhash64(t))).alias("every"))
-    # a term that each text has and the lexicon keeps: texts without lexicon terms stay
+    fingerprint too.  Rows with equal ``keys`` count as one text.  Texts that
+    are already partitioned by one of the keys are not shuffled."""
+    others = [c for c in docs.columns if c not in (*keys, text_col)]
+    # a term that each text has and the lexicon keeps: it bears the other columns, and texts without lexicon terms stay
     mark = F.lit(0).cast("long")
-    listed = every.select(*keys, F.lower(F.lpad(F.hex(F.xxhash64("every")), 16, "0")).alias("whole"),
-                          F.explode(F.concat(F.array(mark), "every")).alias("term"))
+    every = docs.select(*keys, F.struct(F.lit(1).alias("one"), *others).alias("others"),
+                        F.sort_array(F.transform(terms(F.col(text_col)), lambda t: F.xxhash64(t))).alias("every"))
+    listed = every.select(*keys, "others", F.xxhash64("every").alias("whole"), F.explode(F.concat(F.array(mark), "every")).alias("term"))
     kept = words.union(words.sparkSession.range(1).select(mark.alias("term")))
-    found = listed.join(F.broadcast(kept), "term").groupBy(*keys, "whole").agg(F.collect_set("term").alias("found"))
-    return found.select(*keys, F.concat("whole", subset_hashes(F.array_remove("found", mark))).alias("fingerprint"))
+    found = (listed.join(F.broadcast(kept), "term")
+             .select(*keys, "term", F.when(F.col("term") == mark, F.struct("whole", "others")).alias("row"))
+             .groupBy(*keys).agg(F.collect_set("term").alias("found"), F.max("row").alias("row")))
+    whole = F.lower(F.lpad(F.hex("row.whole"), 16, "0"))
+    return found.select(*keys, *(F.col(f"row.others.{c}").alias(c) for c in others),
+                        F.concat(whole, subset_hashes(F.array_remove("found", mark))).alias("fingerprint"))
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -201,7 +201,8 @@ def similar_groups(docs: DataFrame, n: int = 5, similarity: float | Fraction = F
     are linked; ``component_id`` is the smallest id that links lead to.
     ``links`` counts the different sets found similar while joining the group,
     not all pairs.  Letters A-Z count as a-z.  Texts of fewer than ``n`` words are one
-    n-gram; null texts and texts without words link with nothing.
+    n-gram; null texts and texts without words link with nothing, nor do rows
+    without an id, unless an equal text has one.  Rows that repeat are all returned.
     """
     similarity = Fraction(similarity).limit_denominator(1000)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
