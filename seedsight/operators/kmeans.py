@@ -18,6 +18,7 @@ from __future__ import annotations
 import logging
 import math
 from dataclasses import dataclass, field
+from itertools import count
 from decimal import Decimal, localcontext
 
 import numpy as np
@@ -32,7 +33,6 @@ from seedsight.session import cut_lineage
 log = logging.getLogger("seedsight")
 
 EXACT = T.DecimalType(38, 18)
-MAX_STEPS = 300
 
 
 # ---------------------------------------------------------------- scaling
@@ -157,7 +157,6 @@ class LloydRun:
 
 
 _HALF = 26  # quantised values are split in two 26-bit halves for int64 sums
-LOCAL_MERGE_PARTITIONS = 64
 
 
 def _fixed_point_bits(points: DataFrame, zcols: list[str]) -> list[int]:
@@ -176,9 +175,6 @@ class _StepPlan:
         d = len(zcols)
         self.zcols, self.k, self.d = zcols, k, d
         self.source = points.select(*zcols)
-        # With few partitions the partial rows (partitions x runs x k) are few
-        # enough to add up on the driver, which saves a shuffle per step.
-        self.merge_locally = points.rdd.getNumPartitions() <= LOCAL_MERGE_PARTITIONS
         self.cols = (["run", "cluster", "n", "changed", "cost"] + [f"hi{i}" for i in range(d)]
                      + [f"lo{i}" for i in range(d)])
         self.schema = ", ".join(["run int", "cluster int", "n bigint", "changed bigint", "cost double"]
@@ -225,24 +221,17 @@ class _StepPlan:
             yield pd.DataFrame(rows, columns=cols)
 
         parts = self.source.mapInPandas(partials, self.schema)
-        if not self.merge_locally:
-            return parts.groupBy(*self.keys).agg(*self.aggs).collect()
-        merged: dict[tuple[int, int], dict] = {}
-        for row in parts.collect():
-            acc = merged.setdefault((row["run"], row["cluster"]), {c: 0 for c in self.cols[2:]})
-            for c in self.cols[2:]:
-                acc[c] += row[c]
-        return [dict(run=r, cluster=j, **acc) for (r, j), acc in merged.items()]
+        return parts.groupBy(*self.keys).agg(*self.aggs).collect()
 
 
 def lloyd(points: DataFrame, zcols: list[str], starts: list[list[list[float]]],
-          max_steps: int = MAX_STEPS) -> list[LloydRun]:
+          max_steps: int | None = None) -> list[LloydRun]:
     """Run Lloyd's algorithm from each start in ``starts`` (runs x k x d).
 
     Each step assigns every point to its nearest centre and replaces each
     centre by the mean of its points; an empty cluster keeps its centre.  A
     run stops at the first step in which no assignment changes, or after
-    ``max_steps`` steps.  All active runs share one pass per step.  Sums are
+    ``max_steps`` steps where that is given.  All active runs share one pass per step.  Sums are
     exact (fixed-point integers), so a centre does not depend on how the
     points are partitioned.
     """
@@ -251,7 +240,7 @@ def lloyd(points: DataFrame, zcols: list[str], starts: list[list[list[float]]],
     previous: list[list[list[float]] | None] = [None] * len(runs)
     bits = _fixed_point_bits(points, zcols)
     plan = _StepPlan(points, zcols, k)
-    for step in range(1, max_steps + 1):
+    for step in count(1) if max_steps is None else range(1, max_steps + 1):
         active = [r for r in range(len(runs)) if not runs[r].converged]
         if not active:
             break
@@ -281,7 +270,7 @@ def lloyd(points: DataFrame, zcols: list[str], starts: list[list[list[float]]],
             run.cost = float(sum(row["cost"] for row in by_run[r].values()))
             if previous[r] is not None and changed == 0:
                 run.converged = True
-            elif step < max_steps:
+            elif step != max_steps:
                 previous[r] = run.centres
                 run.centres = new
     return runs
@@ -296,23 +285,6 @@ def first_rows_start(points: DataFrame, zcols: list[str], order_col: str, k: int
     return [[float(r[z]) for z in zcols] for r in rows]
 
 
-def random_starts(points: DataFrame, zcols: list[str], k: int, runs: int, seed: int) -> list[list[list[float]]]:
-    """For each run, k distinct points chosen by a seeded hash of the point
-    itself: reproducible for a seed and independent of row order.  Taken as
-    a top-k per run, which Spark limits per partition before the shuffle."""
-    from pyspark.sql import Window
-    distinct = points.select(*zcols).distinct()
-    exploded = distinct.select(F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run"), *zcols)
-    h = F.xxhash64(F.lit(seed), F.col("run"), *[F.col(z) for z in zcols])
-    w = Window.partitionBy("run").orderBy(h, *zcols)
-    picked = (exploded.withColumn("_rank", F.row_number().over(w))
-              .where(F.col("_rank") <= k).collect())
-    starts: list[list[list[float]]] = [[] for _ in range(runs)]
-    for row in sorted(picked, key=lambda r: (r["run"], r["_rank"])):
-        starts[row["run"]].append([float(row[z]) for z in zcols])
-    return starts
-
-
 _MASK64 = (1 << 64) - 1
 
 
@@ -341,7 +313,6 @@ def kmeans_pp_starts(points: DataFrame, zcols: list[str], k: int, runs: int, see
     chosen: list[list[list[float]]] = [[] for _ in range(runs)]
     source = points.select(id_col, *zcols)
     schema = ", ".join(["run int", "key double", "id bigint"] + [f"`{z}` double" for z in zcols])
-    merge_locally = points.rdd.getNumPartitions() <= LOCAL_MERGE_PARTITIONS
     for step in range(k):
         C = [np.asarray(c, dtype=float) for c in chosen]
 
@@ -366,13 +337,10 @@ def kmeans_pp_starts(points: DataFrame, zcols: list[str], k: int, runs: int, see
             yield pd.DataFrame(rows, columns=["run", "key", "id"] + zcols)
 
         parts = source.mapInPandas(pick, schema)
-        if merge_locally:
-            rows = parts.collect()
-        else:
-            rows = (parts.groupBy("run").agg(F.max_by(F.struct("key", (-F.col("id")).alias("neg"), *zcols),
-                                                      F.struct("key", (-F.col("id")).alias("neg"))).alias("b"))
-                    .select("run", "b.key", (-F.col("b.neg")).alias("id"), *[F.col(f"b.`{z}`") for z in zcols])
-                    .collect())
+        rows = (parts.groupBy("run").agg(F.max_by(F.struct("key", (-F.col("id")).alias("neg"), *zcols),
+                                                  F.struct("key", (-F.col("id")).alias("neg"))).alias("b"))
+                .select("run", "b.key", (-F.col("b.neg")).alias("id"), *[F.col(f"b.`{z}`") for z in zcols])
+                .collect())
         winners: dict[int, tuple] = {}
         for row in rows:
             cand = (row["key"], -row["id"], [row[z] for z in zcols])

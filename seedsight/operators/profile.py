@@ -141,10 +141,14 @@ def correlations(df: DataFrame, columns: list[str]) -> DataFrame:
     long = vals.select(F.inline(F.array(*[
         F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.col(f"c{i}").alias("x"), F.col(f"c{j}").alias("y"))
         for i, j in pairs])))
+    both = F.col("x").isNotNull() & F.col("y").isNotNull()
     stats = long.groupBy("i", "j").agg(
         F.regr_count("y", "x").alias("n"), F.regr_sxx("y", "x").alias("sxx"),
-        F.regr_syy("y", "x").alias("syy"), F.regr_sxy("y", "x").alias("sxy"))
-    ok = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+        F.regr_syy("y", "x").alias("syy"), F.regr_sxy("y", "x").alias("sxy"),
+        # merged partial sums leave a small rest for constant columns: their extremes tell
+        *(F.max(F.when(both, F.col(c))).alias(f"max_{c}") for c in "xy"),
+        *(F.min(F.when(both, F.col(c))).alias(f"min_{c}") for c in "xy"))
+    ok = (F.col("n") >= 2) & (F.col("min_x") < F.col("max_x")) & (F.col("min_y") < F.col("max_y"))
     r = F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(
         F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))))
     upper = stats.select("i", "j", F.col("n").cast("bigint").alias("n"), F.when(ok, r).cast("double").alias("r"))

@@ -32,6 +32,8 @@ log = logging.getLogger("seedsight")
 K = 5
 RESTARTS = 10
 SEED = 42
+#: steps of the reproducible fit, converged or not
+FIXED_START_STEPS = 300
 ZCOLS = [kmeans.z_name(f) for f in CLUSTER_FEATURES]
 POSITION = {f: i + 1 for i, f in enumerate(CLUSTER_FEATURES)}
 
@@ -88,23 +90,26 @@ def _prepare(frame: DataFrame) -> tuple[kmeans.Scaling, DataFrame]:
     return scaling, kmeans.standardize(rows, scaling, ["GameID"])
 
 
-def fit_fixed_start(frame: DataFrame, k: int = K, max_steps: int = kmeans.MAX_STEPS) -> Clustering:
+def fit_fixed_start(frame: DataFrame, k: int = K, max_steps: int = FIXED_START_STEPS) -> Clustering:
     """k-means from the points of the k lowest game ids; with fewer rows,
     each row starts (and holds) its own cluster."""
     scaling, points = _prepare(frame)
     start = kmeans.first_rows_start(points, ZCOLS, "GameID", k)
     if not start:
         return Clustering(frame, scaling, points, [], None)
+    if len(start) < k:  # equal rows, too, stay apart
+        place = F.row_number().over(Window.orderBy("GameID")) - 1
+        own = points.select("GameID", place.cast("bigint").alias("Cluster"), *ZCOLS)
+        return Clustering(frame, scaling, points, start, None, _assigned=cut_lineage(own))
     run = kmeans.lloyd(points, ZCOLS, [start], max_steps)[0]
     if not run.converged:
         log.warning("k-means stopped after %d steps without converging", run.steps)
     return Clustering(frame, scaling, points, run.centres, run)
 
 
-def fit_restarts(frame: DataFrame, k: int = K, runs: int = RESTARTS, seed: int = SEED,
-                 max_steps: int = kmeans.MAX_STEPS) -> Clustering:
+def fit_restarts(frame: DataFrame, k: int = K, runs: int = RESTARTS, seed: int = SEED) -> Clustering:
     """k-means from ``runs`` seeded k-means++ starts, all iterated in the
-    same passes; keeps the lowest-cost run among those without an empty
+    same passes until no assignment changes; keeps the lowest-cost run among those without an empty
     cluster.  Clusters are renumbered by decreasing size, ties by smallest
     GameID."""
     scaling, points = _prepare(frame)
@@ -112,7 +117,7 @@ def fit_restarts(frame: DataFrame, k: int = K, runs: int = RESTARTS, seed: int =
     starts = [s for s in starts if s]
     if not starts:
         return Clustering(frame, scaling, points, [], None)
-    fitted = kmeans.lloyd(points, ZCOLS, starts, max_steps)
+    fitted = kmeans.lloyd(points, ZCOLS, starts)
     full = [r for r in fitted if r.sizes and all(n > 0 for n in r.sizes)]
     best = min(full or fitted, key=lambda r: r.cost if r.cost is not None else float("inf"))
     if not full:

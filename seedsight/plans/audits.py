@@ -20,6 +20,7 @@ from seedsight.plans.clean import (CLEAN_GAMES_SQL, CLEAN_SEEDS_SQL, SEED_CODE_R
                                    tournament_formats, warn_unknown_formats)
 from seedsight.plans.sql import with_ctes
 from seedsight.schemas import RAW_SCHEMAS, STAT_TABLES
+from seedsight.session import cut_lineage
 from seedsight.sources.tables import RawTables
 
 log = logging.getLogger("seedsight")
@@ -36,7 +37,6 @@ NATURAL_KEYS = {
     "height": ["TeamName", "Season"],
     "teams": ["TeamName", "Season"],
 }
-WARN_LIMIT = 50
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -112,13 +112,12 @@ def name_audit(games: DataFrame, seeds: DataFrame, four_factors: DataFrame) -> D
             .unionByName(unmatched_values(keys, known_keys).select(F.lit("team_season").alias("level"), "value")))
 
 
-def warn_unmatched(audit: DataFrame, limit: int = WARN_LIMIT) -> int:
-    """Log a warning per unmatched value (up to ``limit``); never fails."""
-    n = audit.count()
-    for row in audit.orderBy("level", "value").limit(limit).collect():
+def warn_unmatched(audit: DataFrame) -> int:
+    """Log a warning per unmatched value and return how many there are; never
+    fails.  The rows come to the driver one partition at a time."""
+    n = 0
+    for n, row in enumerate(cut_lineage(audit.orderBy("level", "value")).toLocalIterator(), 1):
         log.warning("statistics source lacks %s %r", row.level, row.value)
-    if n > limit:
-        log.warning("%d more unmatched names or keys", n - limit)
     return n
 
 

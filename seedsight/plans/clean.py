@@ -19,12 +19,11 @@ from pyspark.sql import functions as F
 from seedsight.functions.keys import team_season_key
 from seedsight.functions.seeds import is_valid_seed_code, seed_number, seed_region
 from seedsight.operators.dedup import earliest_per_key, latest_per_key
-from seedsight.operators.joins import broadcast_if_small
 from seedsight.operators.names import resolve_names
 from seedsight.operators.outcomes import flag_upsets
 from seedsight.operators.schema_checks import drop_columns, require_columns
 from seedsight.operators.sequencing import KNOWN_FORMATS, gapless_sequence, label_rounds
-from seedsight.session import scratch_dir
+from seedsight.session import cut_lineage, scratch_dir
 from seedsight.sources.files import read_stored, write_table
 from seedsight.sources.tables import RawTables
 
@@ -123,7 +122,7 @@ def clean_tournament_games(results: DataFrame, seeds: DataFrame, team_names: Dat
     ).drop("LoadedAt")
     games = label_rounds(games, ["CompID", "Season"], ["DayNum", "SourceOrder"])
     lookup = seed_lookup(seeds, first_season)
-    names = broadcast_if_small(resolve_names(team_names, mapping).select("TeamID", "resolved_name"))
+    names = resolve_names(team_names, mapping).select("TeamID", "resolved_name")
     for side in ("W", "L"):
         games = (games
                  .join(lookup.select("Season", F.col("TeamID").alias(f"{side}TeamID"),
@@ -144,16 +143,14 @@ def tournament_formats(games: DataFrame) -> DataFrame:
             .withColumn("known_format", F.col("n_games").isin(*KNOWN_FORMATS)))
 
 
-def warn_unknown_formats(games: DataFrame, limit: int = 50) -> int:
-    """Log a warning for each tournament of unknown format (up to ``limit``
-    listed) and return how many there are."""
-    unknown = tournament_formats(games).where(~F.col("known_format"))
-    n = unknown.count()
-    for row in unknown.orderBy("CompID", "Season").limit(limit).collect():
+def warn_unknown_formats(games: DataFrame) -> int:
+    """Log a warning for each tournament of unknown format and return how
+    many there are.  The rows come to the driver one partition at a time."""
+    unknown = cut_lineage(tournament_formats(games).where(~F.col("known_format")).orderBy("CompID", "Season"))
+    n = 0
+    for n, row in enumerate(unknown.toLocalIterator(), 1):
         log.warning("tournament CompID=%s Season=%s has %s games, a format of unknown "
                     "rounds; its games are labelled Unknown", row.CompID, row.Season, row.n_games)
-    if n > limit:
-        log.warning("%d more tournaments of unknown format", n - limit)
     return n
 
 

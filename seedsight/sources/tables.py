@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seedsight.operators.schema_checks import require_columns
 from seedsight.schemas import RAW_SCHEMAS
 
 
@@ -15,10 +16,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read raw table ``name`` under ``root`` with its declared schema.
 
     Parquet files are read by column name, so the scan only touches the
-    columns a plan needs and filters reach the row-group statistics.
+    columns a plan needs and filters reach the row-group statistics.  A
+    column that the files lack is an error.
     """
-    schema = RAW_SCHEMAS[name]
-    return spark.read.schema(schema).parquet(table_path(root, name))
+    schema, path = RAW_SCHEMAS[name], table_path(root, name)
+    # a declared schema turns a column that the files lack into nulls
+    require_columns(spark.read.parquet(path), schema.names, name)
+    return spark.read.schema(schema).parquet(path)
 
 
 class RawTables:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from seedsight.functions.seeds import is_valid_seed_code, seed_number
 from seedsight.operators.dedup import earliest_per_key
 from seedsight.operators.sequencing import KNOWN_FORMATS
-from seedsight.plans.clean import FIRST_SEASON, SEED_CODE_RE2
+from seedsight.plans.clean import SEED_CODE_RE2
 from seedsight.schemas import TOURNEY_RESULTS
 from seedsight.session import cut_lineage, scratch_dir
 from seedsight.sources.tables import RawTables, table_path
@@ -68,9 +68,9 @@ def read_game_table(spark: SparkSession, table_dir: str) -> DataFrame:
         raise
 
 
-def season_format_tally(stream: DataFrame, first_season: int = FIRST_SEASON) -> DataFrame:
+def season_format_tally(stream: DataFrame) -> DataFrame:
     """Running game count per tournament, each game counted once."""
-    return (stream.where(F.col("Season") >= first_season).dropDuplicates(["SourceOrder"])
+    return (stream.dropDuplicates(["SourceOrder"])
             .groupBy("CompID", "Season").agg(F.count(F.lit(1)).alias("n_games")))
 
 
@@ -153,10 +153,10 @@ SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY SourceOrder ORDER BY LoadedAt) AS rn FROM tourney_results)
 WHERE rn = 1"""
 
-STREAM_SEASON_FORMATS_SQL = f"""
+STREAM_SEASON_FORMATS_SQL = """
 SELECT CompID, Season, count(DISTINCT SourceOrder) AS n_games,
        count(DISTINCT SourceOrder) IN (63, 64, 66, 67) AS known_format
-FROM tourney_results WHERE Season >= {FIRST_SEASON}
+FROM tourney_results
 GROUP BY CompID, Season"""
 
 UPSET_TALLY_SQL = f"""

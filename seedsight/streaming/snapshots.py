@@ -94,6 +94,7 @@ def upsert_tables(spark: SparkSession, sources: dict[str, str], out_dir: str,
     """Run the merge for each statistics table from its landing path."""
     out = {}
     for table, path in sources.items():
+        require_columns(spark.read.parquet(path), RAW_SCHEMAS[table].names, table)
         stream = stream_files(spark, path, RAW_SCHEMAS[table], max_files_per_trigger)
         target = f"{out_dir.rstrip('/')}/{table}"
         upsert_stream(stream, table, target, f"{out_dir.rstrip('/')}/_checkpoints/{table}").awaitTermination()
