@@ -51,14 +51,13 @@ def matches(text: Column, pattern: str, group: int = 0) -> Column:
 def random_stretch(value: Column, least: float, width: int = WINDOW) -> Column:
     """Where windows of ``width`` characters reach ``least`` bits per
     character: a struct of start and end in ``value``; null where none does."""
-    letters = F.split(value, "")
     weight = lambda n: F.when(n > 0, n * F.log2(n)).otherwise(F.lit(0.0))
     start = F.struct(F.array_repeat(F.lit(0), len(SYMBOLS)).alias("counts"), F.lit(0.0).alias("sum"),
                      F.lit(None).cast("int").alias("start"), F.lit(None).cast("int").alias("end"))
 
-    def slide(state: Column, i: Column) -> Column:
-        enters = F.instr(F.lit(SYMBOLS), F.get(letters, i))
-        leaves = F.when(i >= width, F.instr(F.lit(SYMBOLS), F.get(letters, i - width))).otherwise(F.lit(0))
+    def slide(state: Column, i: Column, symbols: Column) -> Column:
+        enters = F.get(symbols, i)
+        leaves = F.when(i >= width, F.get(symbols, i - width)).otherwise(F.lit(0))
         counts = F.transform(state["counts"], lambda n, k: n + (k + 1 == enters).cast("int")
                              - (k + 1 == leaves).cast("int"))
         more, less = F.get(state["counts"], enters - 1), F.get(state["counts"], leaves - 1)
@@ -71,8 +70,13 @@ def random_stretch(value: Column, least: float, width: int = WINDOW) -> Column:
                         F.when(high, F.coalesce(state["start"], i + 1 - width)).otherwise(state["start"]).alias("start"),
                         F.when(high, i + 1).otherwise(state["end"]).alias("end"))
 
-    return F.aggregate(F.sequence(F.lit(0), F.length(value) - 1), start, slide,
-                       lambda state: F.struct(state["start"].alias("start"), state["end"].alias("end")))
+    def measure(symbols: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.size(symbols) - 1), start, lambda state, i: slide(state, i, symbols),
+                           lambda state: F.struct(state["start"].alias("start"), state["end"].alias("end")))
+
+    # inside a function of it, the array is made once and not again at every step
+    numbers = F.transform(F.split(value, ""), lambda letter: F.instr(F.lit(SYMBOLS), letter))
+    return F.get(F.transform(F.array(numbers), measure), F.lit(0))
 
 
 def _span(start: Column, end: Column, rank: int, kind: str) -> Column:
