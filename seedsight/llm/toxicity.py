@@ -10,6 +10,7 @@ words then count as much in a long text as in a short one.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -27,7 +28,7 @@ BUCKETS = 1 << 17
 PASSAGE = 5
 DIMENSIONS = 8
 #: toxic and clean texts to learn from, at most, and the longest of them in characters
-SAMPLE = (1500, 4500)
+SAMPLE = (1000, 3000)
 SAMPLE_CHARS = 20_000
 MARKS = ".,;:!?|#%&*$()[]{}\"'`~^_-+=/\\<>@"
 
@@ -74,15 +75,17 @@ def train(texts: list[str], toxic: np.ndarray, rounds: int = 60, seed: int = 0)
     Every round finds each text's worst passage and follows the gradient of
     the log loss there and, in the first half, in the text's mean as well."""
     number: dict[str, int] = {}
-    docs = [np.array([number.setdefault(w, len(number)) for w in distinct_words(t)], np.int64) for t in texts]
+    docs = [np.array([number.setdefault(w, len(number)) for w in distinct_words(t)], np.int32) for t in texts]
     toxic, docs = toxic[[len(d) > 0 for d in docs]], [d for d in docs if len(d)]
     if not toxic.any():
         return Model(np.zeros(BUCKETS, np.float32), -20.0)
-    bags = [pieces(w) for w in number]
-    sizes = np.array([*map(len, bags)])
-    grams = np.concatenate(bags)
+    sizes, buckets = np.empty(len(number), np.int32), array("i")
+    for i, word in enumerate(number):
+        before = len(buckets)
+        buckets.extend(pieces(word))
+        sizes[i] = len(buckets) - before
+    grams = np.frombuffer(buckets, np.int32)
     first = np.cumsum(sizes) - sizes
-    word_of = np.repeat(np.arange(len(sizes)), sizes)
     words, long = np.concatenate(docs), np.array([*map(len, docs)])
     starts = np.cumsum(long) - long
     width = np.minimum(long, PASSAGE)
@@ -114,7 +117,7 @@ def train(texts: list[str], toxic: np.ndarray, rounds: int = 60, seed: int = 0)
             at = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(begin, n)
             grad_word += np.bincount(words[at], np.repeat(error / n, n), len(number))
             grad_bias += error.sum()
-        by_gram = np.bincount(grams, (grad_word / sizes)[word_of], BUCKETS)
+        by_gram = np.bincount(grams, np.repeat(grad_word / sizes, sizes), BUCKETS)
         lean = vectors.T @ by_gram
         grads = [by_gram[:, None] * side, np.stack([-lean, lean], 1), np.array([-grad_bias, grad_bias])]
         for part, grad, m, v in zip(parts, grads, means, squares):
