@@ -31,8 +31,8 @@ from seedsight.llm.words import mixed, ngrams, words
 
 #: bands of set sizes grow by this factor
 BAND = 1.25
-#: cost of an accidental candidate, in index entries
-CANDIDATE_COST = 4.0
+#: cost of an accidental candidate, in index entries: most are compared by size and parities alone
+CANDIDATE_COST = 0.2
 ELEMENT = np.uint64((1 << 48) - 1)
 #: 64-bit words of parities for each set
 PARITIES = 16
