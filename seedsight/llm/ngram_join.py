@@ -116,16 +116,25 @@ def set_names(elements: np.ndarray, starts: np.ndarray) -> np.ndarray:
 BASE_NAME = np.uint64(0x2545F4914F6CDD1D)
 
 
+def parities(elements: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """For each set, whether an odd number of its elements falls into each of 64 * PARITIES cells."""
+    cells, sets = 64 * PARITIES, len(starts) - 1
+    row = np.repeat(np.arange(sets), np.diff(starts)) * cells
+    odd = np.bincount(row + (elements % cells).astype(np.int64), minlength=cells * sets) % 2
+    bits = np.packbits(odd.astype(np.uint8)).view(np.int64)
+    return pa.FixedSizeListArray.from_arrays(pa.array(bits), PARITIES).cast(pa.list_(pa.int64()))
+
+
 def _describe(docs: DataFrame, n: int) -> DataFrame:
-    """id, ``n_shingles`` and ``set_id`` (equal for equal sets) of each row."""
+    """id, ``n_shingles``, ``set_id`` (equal for equal sets) and ``parities`` of each row."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_parts(batches):
             elements, starts = ngram_sets(batch.column(1), n)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.diff(starts)), pa.array(set_names(elements, starts))],
-                ["id", "n_shingles", "set_id"])
+                [batch.column(0), pa.array(np.diff(starts)), pa.array(set_names(elements, starts)), parities(elements, starts)],
+                ["id", "n_shingles", "set_id", "parities"])
 
-    return docs.mapInArrow(run, f"id {docs.dtypes[0][1]}, n_shingles long, set_id long")
+    return docs.mapInArrow(run, f"id {docs.dtypes[0][1]}, n_shingles long, set_id long, parities array<long>")
 
 
 def _index(docs: DataFrame, n: int, plan: np.ndarray, similarity: Fraction) -> DataFrame:
@@ -148,33 +157,29 @@ def _index(docs: DataFrame, n: int, plan: np.ndarray, similarity: Fraction) -> D
 
 
 def _elements(docs: DataFrame, n: int) -> DataFrame:
-    """``set_id``, ``elements`` (8 bytes each), their number and ``parities`` of each row."""
+    """``set_id`` and ``elements`` (8 bytes each) of each row."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_parts(batches):
             elements, starts = ngram_sets(batch.column(1), n)
             data = elements.tobytes()
-            row = np.repeat(np.arange(len(starts) - 1), np.diff(starts)) * (64 * PARITIES)
-            odd = np.bincount(row + (elements % (64 * PARITIES)).astype(np.int64), minlength=64 * PARITIES * (len(starts) - 1)) % 2
-            parities = np.packbits(odd.astype(np.uint8)).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(set_names(elements, starts)),
-                 pa.array([data[8 * a:8 * b] for a, b in zip(starts, starts[1:])], pa.binary()), pa.array(np.diff(starts)),
-                 pa.FixedSizeListArray.from_arrays(pa.array(parities), PARITIES).cast(pa.list_(pa.int64()))],
-                ["set_id", "elements", "size", "parities"])
+                 pa.array([data[8 * a:8 * b] for a, b in zip(starts, starts[1:])], pa.binary())], ["set_id", "elements"])
 
-    return docs.mapInArrow(run, "set_id long, elements binary, size long, parities array<long>")
+    return docs.mapInArrow(run, "set_id long, elements binary")
 
 
 def _may_be_similar(similarity: Fraction) -> Column:
-    """Whether the sets of a pair (columns size, parities, other_size, other_parities) can be similar."""
-    apart = sum((F.bit_count(F.get("parities", F.lit(i)).bitwiseXOR(F.get("other_parities", F.lit(i)))) for i in range(PARITIES)), F.lit(0))
+    """Whether the sets of a pair (x and y, each with size and parities) can be similar."""
+    apart = sum((F.bit_count(F.get("x.parities", F.lit(i)).bitwiseXOR(F.get("y.parities", F.lit(i))))
+                 for i in range(PARITIES)), F.lit(0))
     top, bottom = similarity.numerator, similarity.denominator
-    least, most = F.least("size", "other_size"), F.greatest("size", "other_size")
+    least, most = F.least("x.size", "y.size"), F.greatest("x.size", "y.size")
     return (least * bottom >= most * top) & (apart * (bottom + top) <= (least + most) * (bottom - top))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
-    """The ``pairs`` (a, b) whose sets are similar."""
+def _verified(pairs: DataFrame, texts: DataFrame, sets: DataFrame, n: int, similarity: Fraction) -> DataFrame:
+    """The stored ``pairs`` (a, b) whose sets are similar.  Only their texts are read again."""
     top, bottom = similarity.numerator, similarity.denominator
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,9 +193,12 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFr
                 good.append(bottom * shared >= top * (len(both) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    side = lambda name: sets.select(F.col("set_id").alias(name), F.col("elements").alias(f"{name}_elements"))
-    return (pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "a_elements", "b_elements")
-            .mapInArrow(run, "a long, b long"))
+    met = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
+    wanted = met.join(sets, "set_id").select(F.col("first_id").alias("id"))
+    elements = saved(_elements(texts.join(wanted, "id", "left_semi"), n), "elements").dropDuplicates(["set_id"])
+    side = lambda name: elements.select(F.col("set_id").alias(name), F.col("elements").alias(f"{name}_elements"))
+    return saved(pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "a_elements", "b_elements")
+                 .mapInArrow(run, "a long, b long"), "similar")
 
 
 def similar_groups(docs: DataFrame, n: int = 5, similarity: float | Fraction = Fraction(4, 5),
@@ -214,20 +222,22 @@ def similar_groups(docs: DataFrame, n: int = 5, similarity: float | Fraction = F
     shared = saved(_index(texts, n, plan, similarity)
                    .select("entry", F.min("set_id").over(met).alias("a"), F.max("set_id").over(met).alias("last"),
                            F.col("set_id").alias("b")).where("a < last").drop("last").distinct(), "entries")
-    members = described.groupBy("set_id").agg(F.min("id").alias("first_id"))
-    wanted = shared.select(F.col("b").alias("set_id")).distinct().join(members, "set_id").select(F.col("first_id").alias("id"))
-    sets = saved(_elements(texts.join(wanted, "id", "left_semi"), n).dropDuplicates(["set_id"]), "elements")
-    links = saved(_verified(shared.where("a < b").select("a", "b").distinct(), sets, similarity), "similar")
+    sets = saved(described.groupBy("set_id").agg(F.min("id").alias("first_id"), F.first("n_shingles").alias("size"),
+                                                 F.first("parities").alias("parities")), "sets")
+    members, marks = sets.select("set_id", "first_id"), sets.select("set_id", "size", "parities")
+    near = _may_be_similar(similarity)
+    pairs = (shared.where("a < b").select("a", "b").distinct().join(marks.alias("x"), F.col("a") == F.col("x.set_id"))
+             .join(marks.alias("y"), F.col("b") == F.col("y.set_id")).where(near).select("a", "b"))
+    links = _verified(saved(pairs, "pairs"), texts, members, n, similarity)
     joined = components(links)
     apart = shared.join(joined.select(F.col("node").alias("b"), "component"), "b", "left").select(
         "entry", "b", F.coalesce("component", "b").alias("component"))
     split = apart.groupBy("entry").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("entry")
-    rest = saved(apart.join(split, "entry").join(sets.select(F.col("set_id").alias("b"), "size", "parities"), "b"), "apart")
-    other = rest.select("entry", F.col("b").alias("a"), F.col("component").alias("other"),
-                        F.col("size").alias("other_size"), F.col("parities").alias("other_parities"))
-    pairs = rest.join(other, "entry").where((F.col("other") < F.col("component")) & _may_be_similar(similarity)).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    more = saved(_verified(pairs.distinct(), sets, similarity), "similar")
-    links = links.union(more)
+    rest = apart.join(split, "entry").join(marks.withColumnRenamed("set_id", "b"), "b")
+    pairs = (rest.alias("x").join(rest.alias("y"), (F.col("x.entry") == F.col("y.entry"))
+                                  & (F.col("x.component") < F.col("y.component")) & near)
+             .select(F.least("x.b", "y.b").alias("a"), F.greatest("x.b", "y.b").alias("b")).distinct())
+    links = links.union(_verified(saved(pairs, "pairs"), texts, members, n, similarity))
     grouped = members.join(components(links).withColumnRenamed("node", "set_id"), "set_id")
     first = grouped.groupBy("component").agg(F.min("first_id").alias("least"))
     degree = links.select(F.col("a").alias("set_id")).union(links.select("b")).groupBy("set_id").count()
