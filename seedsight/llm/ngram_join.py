@@ -7,8 +7,8 @@ those that also index their subsets with one n-gram left out.  How many do so
 follows from the costs at the number of sets in the band.  Sets that share an
 entry are compared exactly.
 
-A group of near copies shares many entries.  Its members are compared with one
-of them first.  Only members that this leaves apart meet in pairs, and only if
+A group of near copies shares many entries.  Each member is compared with one
+other first, most of them with the same one.  Only members that this leaves apart meet in pairs, and only if
 their sizes and the parities of their n-grams' hashes allow it: sets differ in
 at least as many n-grams as they do in parities.
 """
@@ -195,10 +195,10 @@ def _verified(pairs: DataFrame, texts: DataFrame, sets: DataFrame, n: int, simil
 
     met = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
     wanted = met.join(sets, "set_id").select(F.col("first_id").alias("id"))
-    elements = saved(_elements(texts.join(wanted, "id", "left_semi"), n), "elements").dropDuplicates(["set_id"])
+    elements = saved(_elements(texts.join(wanted, "id", "left_semi"), n), "elements")
     side = lambda name: elements.select(F.col("set_id").alias(name), F.col("elements").alias(f"{name}_elements"))
     return saved(pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "a_elements", "b_elements")
-                 .mapInArrow(run, "a long, b long"), "similar")
+                 .mapInArrow(run, "a long, b long").distinct(), "similar")
 
 
 def similar_groups(docs: DataFrame, n: int = 5, similarity: float | Fraction = Fraction(4, 5),
@@ -227,7 +227,8 @@ def similar_groups(docs: DataFrame, n: int = 5, similarity: float | Fraction = F
     members, marks = sets.select("set_id", "first_id"), sets.select("set_id", "size", "parities")
     near = _may_be_similar(similarity)
     pairs = (shared.where("a < b").select("a", "b").distinct().join(marks.alias("x"), F.col("a") == F.col("x.set_id"))
-             .join(marks.alias("y"), F.col("b") == F.col("y.set_id")).where(near).select("a", "b"))
+             .join(marks.alias("y"), F.col("b") == F.col("y.set_id")).where(near)
+             .groupBy("b").agg(F.min("a").alias("a")).select("a", "b"))  # copies of a text mostly meet the same one
     links = _verified(saved(pairs, "pairs"), texts, members, n, similarity)
     joined = components(links)
     apart = shared.join(joined.select(F.col("node").alias("b"), "component"), "b", "left").select(
