@@ -8,9 +8,9 @@ follows from the costs at the number of sets in the band.  Sets that share an
 entry are compared exactly.
 
 A group of near copies shares many entries.  Each member is compared with one
-other first, most of them with the same one.  Only members that this leaves apart meet in pairs, and only if
-their sizes and the parities of their n-grams' hashes allow it: sets differ in
-at least as many n-grams as they do in parities.
+other first, most of them with the same one.  Only members that this leaves
+apart meet in pairs, and only if their sizes and the parities of their n-grams'
+hashes allow it: sets differ in at least as many n-grams as they do in parities.
 """
 
 from __future__ import annotations
@@ -36,6 +36,8 @@ CANDIDATE_COST = 0.2
 ELEMENT = np.uint64((1 << 48) - 1)
 #: 64-bit words of parities for each set
 PARITIES = 16
+#: sets over this size have more words of parities besides: they differ in most of the first even if similar
+LARGE, MORE_PARITIES = 1500, 128
 
 
 def ngram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -116,25 +118,30 @@ def set_names(elements: np.ndarray, starts: np.ndarray) -> np.ndarray:
 BASE_NAME = np.uint64(0x2545F4914F6CDD1D)
 
 
-def parities(elements: np.ndarray, starts: np.ndarray) -> pa.Array:
-    """For each set, whether an odd number of its elements falls into each of 64 * PARITIES cells."""
-    cells, sets = 64 * PARITIES, len(starts) - 1
-    row = np.repeat(np.arange(sets), np.diff(starts)) * cells
-    odd = np.bincount(row + (elements % cells).astype(np.int64), minlength=cells * sets) % 2
-    bits = np.packbits(odd.astype(np.uint8)).view(np.int64)
-    return pa.FixedSizeListArray.from_arrays(pa.array(bits), PARITIES).cast(pa.list_(pa.int64()))
+def parities(elements: np.ndarray, starts: np.ndarray, words: int, over: int = -1) -> pa.Array:
+    """For each set whether an odd number of its elements falls into each of
+    64 * ``words`` cells; nothing for sets of ``over`` elements or fewer."""
+    cells, sizes = 64 * words, np.diff(starts)
+    given = sizes > over
+    row = np.repeat((np.cumsum(given) - 1) * cells, sizes)
+    held = np.repeat(given, sizes)
+    places = row[held] + (elements[held] % cells).astype(np.int64)
+    odd = np.bincount(places, minlength=cells * int(given.sum())) % 2
+    ends = np.concatenate([[0], np.cumsum(given)]) * words
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.packbits(odd.astype(np.uint8)).view(np.int64)))
 
 
 def _describe(docs: DataFrame, n: int) -> DataFrame:
-    """id, ``n_shingles``, ``set_id`` (equal for equal sets) and ``parities`` of each row."""
+    """id, ``n_shingles``, ``set_id`` (equal for equal sets), ``parities`` and ``more_parities`` of each row."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_parts(batches):
             elements, starts = ngram_sets(batch.column(1), n)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.diff(starts)), pa.array(set_names(elements, starts)), parities(elements, starts)],
-                ["id", "n_shingles", "set_id", "parities"])
+                [batch.column(0), pa.array(np.diff(starts)), pa.array(set_names(elements, starts)),
+                 parities(elements, starts, PARITIES), parities(elements, starts, MORE_PARITIES, LARGE)],
+                ["id", "n_shingles", "set_id", "parities", "more_parities"])
 
-    return docs.mapInArrow(run, f"id {docs.dtypes[0][1]}, n_shingles long, set_id long, parities array<long>")
+    return docs.mapInArrow(run, f"id {docs.dtypes[0][1]}, n_shingles long, set_id long, parities array<long>, more_parities array<long>")
 
 
 def _index(docs: DataFrame, n: int, plan: np.ndarray, similarity: Fraction) -> DataFrame:
@@ -173,9 +180,12 @@ def _may_be_similar(similarity: Fraction) -> Column:
     """Whether the sets of a pair (x and y, each with size and parities) can be similar."""
     apart = sum((F.bit_count(F.get("x.parities", F.lit(i)).bitwiseXOR(F.get("y.parities", F.lit(i))))
                  for i in range(PARITIES)), F.lit(0))
+    more = F.aggregate(F.zip_with("x.more_parities", "y.more_parities", lambda p, q: F.coalesce(F.bit_count(p.bitwiseXOR(q)), F.lit(0))),
+                       F.lit(0), lambda total, n: total + n)
     top, bottom = similarity.numerator, similarity.denominator
     least, most = F.least("x.size", "y.size"), F.greatest("x.size", "y.size")
-    return (least * bottom >= most * top) & (apart * (bottom + top) <= (least + most) * (bottom - top))
+    allowed = (least + most) * (bottom - top)
+    return (least * bottom >= most * top) & (apart * (bottom + top) <= allowed) & (more * (bottom + top) <= allowed)
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, sets: DataFrame, n: int, similarity: Fraction) -> DataFrame:
@@ -223,8 +233,9 @@ def similar_groups(docs: DataFrame, n: int = 5, similarity: float | Fraction = F
                    .select("entry", F.min("set_id").over(met).alias("a"), F.max("set_id").over(met).alias("last"),
                            F.col("set_id").alias("b")).where("a < last").drop("last").distinct(), "entries")
     sets = saved(described.groupBy("set_id").agg(F.min("id").alias("first_id"), F.first("n_shingles").alias("size"),
-                                                 F.first("parities").alias("parities")), "sets")
-    members, marks = sets.select("set_id", "first_id"), sets.select("set_id", "size", "parities")
+                                                 F.first("parities").alias("parities"),
+                                                 F.first("more_parities").alias("more_parities")), "sets")
+    members, marks = sets.select("set_id", "first_id"), sets.drop("first_id")
     near = _may_be_similar(similarity)
     pairs = (shared.where("a < b").select("a", "b").distinct().join(marks.alias("x"), F.col("a") == F.col("x.set_id"))
              .join(marks.alias("y"), F.col("b") == F.col("y.set_id")).where(near)
