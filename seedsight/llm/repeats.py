@@ -3,8 +3,12 @@
 A window of words is judged by whether it also starts in a document with a
 smaller id.  Windows are taken in runs: neighbours that share the smallest
 hash of their short n-grams, their anchor.  Equal windows have equal anchors,
-so most text is settled by comparing whole runs.  Only where an anchor stands
-in different runs are single windows compared, once for each distinct run.
+so most text is settled by comparing whole runs.  Where an anchor stands in
+different runs, their words go to one shard, which holds all runs of some
+anchors in a compressed FM-index.  The runs are streamed through it by backward
+search, which tells for each word how far an earlier document agrees from there
+on; stretches where that is a window or more are repeats.  An anchor with more
+words than a shard may hold is settled by comparing hashes of its windows.
 """
 
 from __future__ import annotations
@@ -14,15 +18,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seedsight.llm.encoding import in_parts
+from seedsight.llm.fm_index import FMIndex
 from seedsight.llm.tables import read, saved
 from seedsight.llm.words import mixed, ngrams, powers, words
 
 WINDOW = 50
 ANCHOR = 16
+#: words in the index of one shard, about
+SHARD = 250_000
+#: windows of a run that are kept together
+STRETCH = 64
 
 
 def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -63,23 +73,92 @@ def _runs(docs: DataFrame, window: int, anchor: int) -> DataFrame:
     return docs.mapInArrow(run, f"id {docs.dtypes[0][1]}, anchor long, content long, first int, many int")
 
 
-def _windows(texts: DataFrame, window: int) -> DataFrame:
-    """``id``, ``first`` and hash of the windows in the ``runs`` of each text."""
+def _stretches(texts: DataFrame, window: int) -> DataFrame:
+    """The words (hashes, 8 bytes each) of the ``runs`` of each text, in
+    stretches of STRETCH windows; ``start`` is the first window's place in the run."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_parts(batches, most=1_000_000):
             found = words(batch.column(1))
-            rows, places, hashes = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
-            for row, (a, b, runs) in enumerate(zip(found.rows, found.rows[1:], batch.column(2).to_pylist())):
-                grams = ngrams(found.hashes[a:b], window)
-                at = np.unique(np.concatenate([np.arange(r["first"], r["first"] + r["many"]) for r in runs]))
-                rows.append(np.full(len(at), row))
-                places.append(at)
-                hashes.append(grams[at])
+            rows, stretches = [], []
+            for row, (a, runs) in enumerate(zip(found.rows.tolist(), batch.column(2).to_pylist())):
+                for r in runs:
+                    for start in range(0, r["many"], STRETCH):
+                        first = a + r["first"] + start
+                        last = first + min(STRETCH, r["many"] - start) + window - 1
+                        rows.append(row)
+                        stretches.append((r["anchor"], r["large"], r["content"], start, found.hashes[first:last].tobytes()))
+            columns = zip(*stretches) if stretches else [()] * 5
+            kinds = pa.int64(), pa.bool_(), pa.int64(), pa.int32(), pa.binary()
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(np.concatenate(rows))), pa.array(np.concatenate(places).astype(np.int32)),
-                 pa.array(np.concatenate(hashes).view(np.int64))], ["id", "first", "window"])
+                [batch.column(0).take(pa.array(rows, pa.int64())), *map(pa.array, columns, kinds)],
+                ["id", "anchor", "large", "content", "start", "words"])
+
+    return texts.mapInArrow(run, f"id {texts.dtypes[0][1]}, anchor long, large boolean, content long, start int, words binary")
+
+
+def _search(stretches: DataFrame, window: int, shard: int) -> DataFrame:
+    """Parts of stretches whose windows also start in a text with a smaller id:
+    ``id``, ``content``, ``first`` (in the run) and ``many``."""
+    names = ["id", "content", "first", "many"]
+
+    def judge(part: pa.Table) -> pa.RecordBatch:
+        part = part.combine_chunks()
+        held = [np.frombuffer(w.as_buffer(), np.uint64) for w in part["words"]]
+        starts = np.concatenate([[0], np.cumsum([*map(len, held)])])
+        _, owners = np.unique(part["id"].to_numpy(), return_inverse=True)
+        long = FMIndex(np.concatenate(held), starts, owners, window).earlier_matches() >= window
+        change = np.diff(np.concatenate([[False], long, [False]]).astype(np.int8))
+        first, last = np.flatnonzero(change == 1), np.flatnonzero(change == -1)
+        row = np.searchsorted(starts, first, "right") - 1  # no window starts at a stretch's last words
+        place = part["start"].to_numpy()[row] + first - starts[row]
+        of = part.select(["id", "content"]).take(pa.array(row)).combine_chunks()
+        return pa.RecordBatch.from_arrays(
+            [*(pa.concat_arrays(c.chunks) if c.num_chunks else pa.array([], c.type) for c in of.columns),
+             pa.array(place.astype(np.int32)), pa.array((last - first).astype(np.int32))], names)
 
-    return texts.mapInArrow(run, f"id {texts.dtypes[0][1]}, first int, window long")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Fills each shard with whole anchors, which come one after the other."""
+        waiting: list[pa.RecordBatch] = []
+        size = 0
+        for batch in batches:
+            anchors = batch.column(1).to_numpy()
+            sizes = np.asarray(pa.compute.binary_length(batch.column(4))).astype(np.int64) // 8
+            begin = 0
+            last = waiting[-1].column(1)[-1].as_py() if waiting else None
+            for at in np.flatnonzero(np.concatenate([[len(anchors) > 0 and last != anchors[0]], anchors[1:] != anchors[:-1]])):
+                size += int(sizes[begin:at].sum())
+                if at > begin:
+                    waiting.append(batch.slice(begin, at - begin))
+                begin = int(at)
+                if size >= shard:
+                    yield judge(pa.Table.from_batches(waiting))
+                    waiting, size = [], 0
+            size += int(sizes[begin:].sum())
+            if len(anchors) > begin:
+                waiting.append(batch.slice(begin))
+        if waiting:
+            yield judge(pa.Table.from_batches(waiting))
+
+    shards = stretches.select("id", "anchor", "content", "start", "words").repartition("anchor").sortWithinPartitions("anchor")
+    return shards.mapInArrow(run, f"id {stretches.dtypes[0][1]}, content long, first int, many int")
+
+
+def _compare(stretches: DataFrame, window: int) -> DataFrame:
+    """The same result as a search, by the hash of every single window."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grams = [ngrams(np.frombuffer(w.as_buffer(), np.uint64), window) for w in batch.column(3)]
+            many = np.array([*map(len, grams)], np.int64)
+            row = np.repeat(np.arange(len(many)), many)
+            place = batch.column(2).to_numpy()[row] + np.arange(len(row)) - np.repeat(np.cumsum(many) - many, many)
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(i).take(pa.array(row)) for i in (0, 1)), pa.array(place.astype(np.int32)),
+                 pa.array(np.concatenate([np.empty(0, np.uint64), *grams]).view(np.int64))], ["id", "content", "first", "window"])
+
+    single = saved(stretches.select("id", "content", "start", "words").mapInArrow(
+        run, f"id {stretches.dtypes[0][1]}, content long, first int, window long"), "windows")
+    seen = single.groupBy("window").agg(F.min("id").alias("before"), F.max("id").alias("last_id")).where("before < last_id")
+    return single.join(seen, "window").where("id > before").select("id", "content", "first", F.lit(1).alias("many"))
 
 
 def _without(texts: DataFrame, window: int) -> DataFrame:
@@ -105,7 +184,7 @@ def _without(texts: DataFrame, window: int) -> DataFrame:
     return texts.mapInArrow(run, f"id {texts.dtypes[0][1]}, n_words long, n_removed long, kept_text string")
 
 
-def remove_repeats(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR,
+def remove_repeats(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR, shard: int = SHARD,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row: id, ``n_words``, ``n_removed`` and ``kept_text``, the words left, joined by spaces.
 
@@ -119,13 +198,17 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR,
                                                  F.max("id").alias("last_id")).select("content", "last_id", "at.*"), "distinct-runs")
     whole = (runs.join(earliest.where("id < last_id").select("content", F.col("id").alias("before")), "content")
              .where("id > before").select("id", "first", "many"))
-    several = earliest.groupBy("anchor").agg(F.min("content").alias("a"), F.max("content").alias("b"),
-                                             F.min("id").alias("x"), F.max("id").alias("y")).where("a < b and x < y")
-    open_runs = (earliest.join(several.select("anchor"), "anchor").groupBy("id")
-                 .agg(F.collect_list(F.struct("first", "many")).alias("runs")))
-    single = saved(_windows(texts.join(open_runs, "id"), window), "windows")
-    seen = single.groupBy("window").agg(F.min("id").alias("before"), F.max("id").alias("last_id")).where("before < last_id")
-    alone = single.join(seen, "window").where("id > before").select("id", "first", F.lit(1).alias("many"))
+    held = F.sum(F.col("many") + (window - 1) * F.ceil(F.col("many") / STRETCH))
+    several = earliest.groupBy("anchor").agg(
+        F.min("content").alias("a"), F.max("content").alias("b"), F.min("id").alias("x"), F.max("id").alias("y"),
+        (held > shard).alias("large")).where("a < b and x < y")
+    open_runs = (earliest.join(several.select("anchor", "large"), "anchor").groupBy("id")
+                 .agg(F.collect_list(F.struct("anchor", "large", "content", "first", "many")).alias("runs")))
+    stretches = saved(_stretches(texts.join(open_runs, "id"), window), "stretches")
+    found = _search(stretches.where("not large"), window, shard).union(_compare(stretches.where("large"), window))
+    # a document may hold the same run more than once
+    places = runs.select("id", "content", F.col("first").alias("begin"))
+    alone = found.join(places, ["id", "content"]).select("id", (F.col("begin") + F.col("first")).alias("first"), "many")
     covered = whole.union(alone).groupBy("id").agg(F.collect_list(F.struct("first", "many")).alias("runs"))
     return _without(texts.join(covered, "id", "left"), window).withColumnRenamed("id", id_col)
 
