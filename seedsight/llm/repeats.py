@@ -157,7 +157,9 @@ def _compare(stretches: DataFrame, window: int) -> DataFrame:
 
     single = saved(stretches.select("id", "content", "start", "words").mapInArrow(
         run, f"id {stretches.dtypes[0][1]}, content long, first int, window long"), "windows")
-    seen = single.groupBy("window").agg(F.min("id").alias("before"), F.max("id").alias("last_id")).where("before < last_id")
+    # stored, so that Spark can split the join where one window stands in very many texts
+    seen = saved(single.groupBy("window").agg(F.min("id").alias("before"), F.max("id").alias("last_id"))
+                 .where("before < last_id").drop("last_id"), "repeated-windows")
     return single.join(seen, "window").where("id > before").select("id", "content", "first", F.lit(1).alias("many"))
 
 
@@ -197,7 +199,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR,
     earliest = saved(runs.groupBy("content").agg(F.min(F.struct("id", "first", "many", "anchor")).alias("at"),
                                                  F.max("id").alias("last_id")).select("content", "last_id", "at.*"), "distinct-runs")
     whole = (runs.join(earliest.where("id < last_id").select("content", F.col("id").alias("before")), "content")
-             .where("id > before").select("id", "first", "many"))
+             .where("id > before").select("id", F.array(F.struct("first", "many")).alias("runs")))
     held = F.sum(F.col("many") + (window - 1) * F.ceil(F.col("many") / STRETCH))
     several = earliest.groupBy("anchor").agg(
         F.min("content").alias("a"), F.max("content").alias("b"), F.min("id").alias("x"), F.max("id").alias("y"),
@@ -207,9 +209,10 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR,
     stretches = saved(_stretches(texts.join(open_runs, "id"), window), "stretches")
     found = _search(stretches.where("not large"), window, shard).union(_compare(stretches.where("large"), window))
     # a document may hold the same run more than once
-    places = runs.select("id", "content", F.col("first").alias("begin"))
-    alone = found.join(places, ["id", "content"]).select("id", (F.col("begin") + F.col("first")).alias("first"), "many")
-    covered = whole.union(alone).groupBy("id").agg(F.collect_list(F.struct("first", "many")).alias("runs"))
+    parts = found.groupBy("id", "content").agg(F.collect_list(F.struct("first", "many")).alias("parts"))
+    alone = runs.select("id", "content", F.col("first").alias("begin")).join(parts, ["id", "content"]).select(
+        "id", F.transform("parts", lambda p: F.struct((F.col("begin") + p["first"]).alias("first"), p["many"].alias("many"))).alias("runs"))
+    covered = whole.union(alone).groupBy("id").agg(F.flatten(F.collect_list("runs")).alias("runs"))
     return _without(texts.join(covered, "id", "left"), window).withColumnRenamed("id", id_col)
 
 
