@@ -72,6 +72,7 @@ def label_rounds(games: DataFrame, group_cols: list[str], order_cols: list[str],
     w = Window.partitionBy(*group_cols, "_spread").orderBy(*order_cols)
     return (games.join(sizes, group_cols)
             .withColumn("_spread", spread_key)
+            .repartition(*group_cols, "_spread")  # else the join's partitioning serves the window, and large groups stay whole
             .withColumn("_r", F.col("_n") - F.row_number().over(w) + 1)
             .withColumn(name, F.when(known, _round_label(F.col("_n"), F.col("_r"))).otherwise(F.lit(UNKNOWN_ROUND)))
             .drop("_n", "_spread", "_r"))

@@ -151,19 +151,19 @@ def seed_field_audit_query(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def season_formats_query(spark: SparkSession, raw_dir: str) -> DataFrame:
-    games = clean.games_from(RawTables(spark, raw_dir))
+    games = clean.games_from(RawTables(spark, raw_dir), numbered=False)
     warn_unknown_formats(games)
     return tournament_formats(games)
 
 
 def name_distinct_counts_query(spark: SparkSession, raw_dir: str) -> DataFrame:
     raw = RawTables(spark, raw_dir)
-    return name_distinct_counts(clean.games_from(raw), raw.team_names)
+    return name_distinct_counts(clean.games_from(raw, numbered=False), raw.team_names)
 
 
 def name_audit_query(spark: SparkSession, raw_dir: str) -> DataFrame:
     raw = RawTables(spark, raw_dir)
-    audit = name_audit(clean.games_from(raw), clean.seeds_from(raw), raw.four_factors)
+    audit = name_audit(clean.games_from(raw, numbered=False), clean.seeds_from(raw), raw.four_factors)
     warn_unmatched(audit)
     return audit
 

@@ -108,12 +108,14 @@ def first_deliveries(results: DataFrame) -> DataFrame:
 
 
 def clean_tournament_games(results: DataFrame, seeds: DataFrame, team_names: DataFrame,
-                           mapping: DataFrame, first_season: int = FIRST_SEASON) -> DataFrame:
+                           mapping: DataFrame, first_season: int = FIRST_SEASON,
+                           numbered: bool = True) -> DataFrame:
     """The clean game table (``GAME_COLUMNS``).
 
     Seeds are looked up by (Season, TeamID) and names by TeamID, each once
     per side, with left joins whose strategy adaptive execution picks from
-    the runtime sizes.  The frame is checkpointed while numbering games.
+    the runtime sizes.  Numbering games sorts and checkpoints the frame;
+    reports that need no ``GameID`` leave it out with ``numbered=False``.
     """
     games = first_deliveries(
         results.where(F.col("Season") >= first_season)
@@ -133,6 +135,8 @@ def clean_tournament_games(results: DataFrame, seeds: DataFrame, team_names: Dat
                        f"{side}TeamID", "left")
                  .withColumn(f"{side}TeamSeason", team_season_key(f"{side}TeamName")))
     games = flag_upsets(games)
+    if not numbered:
+        return games.select(*(c for c in GAME_COLUMNS if c != "GameID"))
     games = gapless_sequence(games, ["Season", "DayNum", "SourceOrder"], "GameID")
     return games.select(*GAME_COLUMNS)
 
@@ -195,9 +199,9 @@ CLEAN_STATS = {
 
 # ---------------------------------------------------------------- from a raw folder
 
-def games_from(raw: RawTables) -> DataFrame:
+def games_from(raw: RawTables, numbered: bool = True) -> DataFrame:
     return clean_tournament_games(raw.tourney_results, raw.tourney_seeds, raw.team_names,
-                                  raw.name_mapping)
+                                  raw.name_mapping, numbered=numbered)
 
 
 def seeds_from(raw: RawTables) -> DataFrame:

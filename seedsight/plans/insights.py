@@ -128,7 +128,7 @@ def rank_gap_upset_curve(matchups: DataFrame, width: int = GAP_BUCKET) -> DataFr
 # ---------------------------------------------------------------- queries over a raw folder
 
 def _games(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return clean.games_from(RawTables(spark, raw_dir))
+    return clean.games_from(RawTables(spark, raw_dir), numbered=False)
 
 
 def upset_rate_by_round_query(spark: SparkSession, raw_dir: str) -> DataFrame:
