@@ -20,11 +20,14 @@ ASSIGNMENT = (r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20
 #: kind, pattern, group whose length counts, least length
 PATTERNS = (("assign", ASSIGNMENT, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]{24,}", 0, 24))
 WINDOW = 20
-#: kind, candidate strings, least bits per character of a window
-CLASSES = (("entropy_hex", "[0-9A-Fa-f]{20,}", 3.0), ("entropy_base64", "[A-Za-z0-9+/]{20,}={0,2}", 3.9))
+#: kind, candidate strings, least bits per character of a window, and the same for strings like MIXED
+CLASSES = (("entropy_hex", "[0-9A-Fa-f]{20,}", 3.0, 3.0), ("entropy_base64", "[A-Za-z0-9+/]{20,}={0,2}", 3.9, 3.5),
+           ("entropy_urlsafe", "(?<![A-Za-z0-9_-])(?=[A-Za-z0-9]*[_-])[A-Za-z0-9_-]{20,}", 3.9, 3.5))
+#: digits among letters of both cases, or letters between digits: usual in keys, rare in names and paths
+MIXED = "^(?=.*[G-Zg-z])(?:(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])|.*[0-9][A-Za-z]+[0-9])"
 #: strings that look random but are none's secret: numbers, alphabets, documented sample keys
 ALLOWED = (r"^[0-9]+$", r"(?i)0123456789|abcdefghijkl", r"EXAMPLE")
-SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/="
+SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/=-_"
 SPAN = "array<struct<start:int,rank:int,end:int,kind:string>>"
 
 
@@ -48,7 +51,7 @@ def matches(text: Column, pattern: str, group: int = 0) -> Column:
     return F.aggregate(found, start, place, lambda state: state["out"])
 
 
-def random_stretch(value: Column, least: float, width: int = WINDOW) -> Column:
+def random_stretch(value: Column, least: Column, width: int = WINDOW) -> Column:
     """Where windows of ``width`` characters reach ``least`` bits per
     character: a struct of start and end in ``value``; null where none does."""
     weight = lambda n: F.when(n > 0, n * F.log2(n)).otherwise(F.lit(0.0))
@@ -89,13 +92,16 @@ def pattern_spans(text: Column, rank: int, kind: str, pattern: str, group: int,
     return F.transform(long, lambda m: _span(m["start"], m["end"], rank, kind))
 
 
-def random_spans(text: Column, rank: int, kind: str, pattern: str, least: float, allowed: Sequence[str]) -> Column:
+def random_spans(text: Column, rank: int, kind: str, pattern: str, least: float, least_mixed: float,
+                 allowed: Sequence[str]) -> Column:
     """High-entropy stretches of the strings that match ``pattern`` and nothing in ``allowed``."""
     found = matches(text, pattern)
     for harmless in allowed:
         found = F.filter(found, lambda m: ~m["value"].rlike(harmless))
-    measured = F.transform(found, lambda m: F.struct(m["start"].alias("at"),
-                                                     random_stretch(m["value"], least).alias("high")))
+    limited = F.transform(found, lambda m: F.struct(
+        m["start"].alias("at"), m["value"].alias("value"),
+        F.when(m["value"].rlike(MIXED), F.lit(least_mixed)).otherwise(F.lit(least)).alias("least")))
+    measured = F.transform(limited, lambda m: F.struct(m["at"].alias("at"), random_stretch(m["value"], m["least"]).alias("high")))
     return F.transform(F.filter(measured, lambda m: m["high"]["start"].isNotNull()),
                        lambda m: _span(m["at"] + m["high"]["start"], m["at"] + m["high"]["end"], rank, kind))
 
@@ -106,8 +112,8 @@ def secret_spans(text: Column, allowed: Sequence[str] = ALLOWED) -> Column:
     points with the end exclusive.  Null and empty texts have none."""
     none = F.array().cast(SPAN)
     parts = [(p, pattern_spans(text, i, k, p, group, least)) for i, (k, p, group, least) in enumerate(PATTERNS)]
-    parts += [(p, random_spans(text, i, k, p, least, allowed))
-              for i, (k, p, least) in enumerate(CLASSES, len(PATTERNS))]
+    parts += [(p, random_spans(text, i, k, p, *least, allowed))
+              for i, (k, p, *least) in enumerate(CLASSES, len(PATTERNS))]
     return F.sort_array(F.concat(*(F.when(text.rlike(p), spans).otherwise(none) for p, spans in parts)))
 
 
