@@ -3,7 +3,7 @@
 Patterns give the spans of assignments, access keys and long hexadecimal
 strings.  Other candidate strings are measured by the Shannon entropy of a
 window that slides over them; the counts behind it change by one character
-in and one out.  Strings on the allow-list are passed over.
+in and one out.  Stretches on the allow-list are cut out first.
 """
 
 from __future__ import annotations
@@ -26,7 +26,8 @@ CLASSES = (("entropy_hex", "[0-9A-Fa-f]{20,}", 3.0, 3.0), ("entropy_base64", "[A
 #: digits among letters of both cases, or letters between digits: usual in keys, rare in names and paths
 MIXED = "^(?=.*[G-Zg-z])(?:(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])|.*[0-9][A-Za-z]+[0-9])"
 #: strings that look random but are none's secret: numbers, alphabets, documented sample keys
-ALLOWED = (r"^[0-9]+$", r"(?i)0123456789|abcdefghijkl", r"EXAMPLE")
+ALLOWED = (r"^[0-9]+$", r"(?i)0123456789|abcdefghijkl(?:mnop(?:qrst(?:uvwxyz)?)?)?",
+           r"wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY|AKIA[A-Z0-9]{9}EXAMPLE|EXAMPLE")
 SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/=-_"
 SPAN = "array<struct<start:int,rank:int,end:int,kind:string>>"
 
@@ -82,6 +83,19 @@ def random_stretch(value: Column, least: Column, width: int = WINDOW) -> Column:
     return F.get(F.transform(F.array(numbers), measure), F.lit(0))
 
 
+def without(found: Column, harmless: str) -> Column:
+    """What ``harmless`` leaves of each match in ``found``, as matches of their own."""
+    def rest(m: Column, known: Column) -> Column:
+        between = F.arrays_zip(F.concat(F.array(F.lit(0)), known["end"]).alias("start"),
+                               F.concat(known["start"], F.array(F.length(m["value"]))).alias("end"))
+        return F.transform(between, lambda b: F.struct(
+            (m["start"] + b["start"]).alias("start"), (m["start"] + b["end"]).alias("end"),
+            F.substring(m["value"], b["start"] + 1, b["end"] - b["start"]).alias("value")))
+
+    return F.flatten(F.transform(found, lambda m: F.when(m["value"].rlike(harmless), rest(m, matches(m["value"], harmless)))
+                                 .otherwise(F.array(m))))
+
+
 def _span(start: Column, end: Column, rank: int, kind: str) -> Column:
     return F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"))
 
@@ -94,10 +108,10 @@ def pattern_spans(text: Column, rank: int, kind: str, pattern: str, group: int,
 
 def random_spans(text: Column, rank: int, kind: str, pattern: str, least: float, least_mixed: float,
                  allowed: Sequence[str]) -> Column:
-    """High-entropy stretches of the strings that match ``pattern`` and nothing in ``allowed``."""
+    """High-entropy stretches of the strings that match ``pattern``, less what matches any of ``allowed``."""
     found = matches(text, pattern)
-    for harmless in allowed:
-        found = F.filter(found, lambda m: ~m["value"].rlike(harmless))
+    if allowed:
+        found = F.filter(without(found, "|".join(f"(?:{a})" for a in allowed)), lambda m: F.length(m["value"]) >= WINDOW)
     limited = F.transform(found, lambda m: F.struct(
         m["start"].alias("at"), m["value"].alias("value"),
         F.when(m["value"].rlike(MIXED), F.lit(least_mixed)).otherwise(F.lit(least)).alias("least")))
