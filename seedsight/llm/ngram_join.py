@@ -11,6 +11,10 @@ A group of near copies shares many entries.  Each member is compared with one
 other first, most of them with the same one.  Only members that this leaves
 apart meet in pairs, and only if their sizes and the parities of their n-grams'
 hashes allow it: sets differ in at least as many n-grams as they do in parities.
+
+That finds the groups, but not all similar pairs in them.  To count those, each
+group's sets are dealt into blocks of bounded size, every two blocks of a group
+are compared set by set, and only the counts leave a task.
 """
 
 from __future__ import annotations
@@ -18,6 +22,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +43,8 @@ ELEMENT = np.uint64((1 << 48) - 1)
 PARITIES = 16
 #: sets over this size have more words of parities besides: they differ in most of the first even if similar
 LARGE, MORE_PARITIES = 1500, 128
+#: n-grams in a block of sets whose links are counted together, about
+BLOCK = 500_000
 
 
 def ngram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -188,8 +195,9 @@ def _may_be_similar(similarity: Fraction) -> Column:
     return (least * bottom >= most * top) & (apart * (bottom + top) <= allowed) & (more * (bottom + top) <= allowed)
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, sets: DataFrame, n: int, similarity: Fraction) -> DataFrame:
-    """The stored ``pairs`` (a, b) whose sets are similar.  Only their texts are read again."""
+def _verified(pairs: DataFrame, texts: DataFrame, sets: DataFrame, n: int, similarity: Fraction) -> tuple[DataFrame, DataFrame]:
+    """The stored ``pairs`` (a, b) whose sets are similar, and the elements of
+    all sets in ``pairs``.  Only their texts are read again."""
     top, bottom = similarity.numerator, similarity.denominator
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,21 +216,74 @@ def _verified(pairs: DataFrame, texts: DataFrame, sets: DataFrame, n: int, simil
     elements = saved(_elements(texts.join(wanted, "id", "left_semi"), n), "elements")
     side = lambda name: elements.select(F.col("set_id").alias(name), F.col("elements").alias(f"{name}_elements"))
     return saved(pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "a_elements", "b_elements")
-                 .mapInArrow(run, "a long, b long").distinct(), "similar")
+                 .mapInArrow(run, "a long, b long").distinct(), "similar"), elements
 
 
-def similar_groups(docs: DataFrame, n: int = 5, similarity: float | Fraction = Fraction(4, 5),
-                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per row of ``docs``: id, ``n_shingles``, ``component_id``, ``links``.
+class Block(NamedTuple):
+    """Different sets by size: their names, all their elements, and where each set's begin."""
 
-    Rows whose sets of word n-grams have at least this Jaccard ``similarity``
-    are linked; ``component_id`` is the smallest id that links lead to.
-    ``links`` counts the different sets found similar while joining the group,
-    not all pairs.  Letters A-Z count as a-z.  Texts of fewer than ``n`` words are one
-    n-gram; null texts and texts without words link with nothing, nor do rows
-    without an id, unless an equal text has one.  Rows that repeat are all returned.
-    """
-    similarity = Fraction(similarity).limit_denominator(1000)
+    names: np.ndarray
+    elements: np.ndarray
+    starts: np.ndarray
+
+
+def _block(sets: pa.StructArray) -> Block:
+    """The block of rows of ``set_id`` and ``elements``, which may repeat."""
+    names, data = sets.flatten()
+    names, first = np.unique(np.asarray(names), return_index=True)
+    held = [np.frombuffer(data[i].as_buffer(), np.uint64) for i in first.tolist()]
+    sizes = np.array([*map(len, held)])
+    order = np.argsort(sizes, kind="stable")
+    return Block(names[order], np.concatenate([held[i] for i in order]), np.concatenate([[0], np.cumsum(sizes[order])]))
+
+
+def count_similar(x: Block, y: Block | None, similarity: Fraction) -> tuple[np.ndarray, np.ndarray]:
+    """Names of sets and how many similar ones each has in the other block;
+    in its own block, without ``y``."""
+    top, bottom = similarity.numerator, similarity.denominator
+    other = x if y is None else y
+    numbers = np.unique(np.concatenate([x.elements, other.elements]), return_inverse=True)[1]
+    own, others = numbers[:len(x.elements)], numbers[len(x.elements):]
+    sizes, held = np.diff(other.starts), np.zeros(len(numbers), np.uint8)
+    found, met = np.zeros(len(x.names), np.int64), np.zeros(len(other.names), np.int64)
+    for i, (a, b) in enumerate(zip(x.starts, x.starts[1:])):
+        low = max(np.searchsorted(sizes * bottom, (b - a) * top), i + 1 if y is None else 0)
+        high = np.searchsorted(sizes * top, (b - a) * bottom, "right")
+        if low >= high:
+            continue
+        begin = other.starts[low]
+        held[own[a:b]] = 1
+        shared = np.add.reduceat(held[others[begin:other.starts[high]]], other.starts[low:high] - begin, dtype=np.int64)
+        held[own[a:b]] = 0
+        similar = bottom * shared >= top * (b - a + sizes[low:high] - shared)
+        found[i] = np.count_nonzero(similar)
+        met[low:high] += similar
+    return np.concatenate([x.names, other.names]), np.concatenate([found, met])
+
+
+def _links(grouped: DataFrame, elements: DataFrame, similarity: Fraction, block: int) -> DataFrame:
+    """``set_id`` and ``links``, the number of other sets similar to it, for the sets in ``grouped``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for x, y in zip(batch.column(0), batch.column(1)):
+                names, counts = count_similar(_block(x.values), _block(y.values) if y.is_valid else None, similarity)
+                yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(counts)], ["set_id", "links"]).filter(pa.array(counts > 0))
+
+    number = saved(grouped.groupBy("component").agg(F.ceil(F.sum("size") / block).alias("blocks")), "groups")
+    placed = grouped.join(number, "component").select("set_id", "component", F.pmod(F.xxhash64("set_id"), "blocks").alias("block"))
+    blocks = saved(elements.join(placed, "set_id").groupBy("component", "block")
+                   .agg(F.collect_list(F.struct("set_id", "elements")).alias("sets")), "blocks")
+    pairs = (number.select("component", "blocks", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("x"))
+             .select("component", "x", F.explode(F.sequence("x", F.col("blocks") - 1)).alias("y")))
+    side = lambda name: blocks.select("component", F.col("block").alias(name), F.col("sets").alias(f"{name}_sets"))
+    within = pairs.where("x = y").join(side("x"), ["component", "x"]).select("x_sets", F.lit(None).cast(blocks.schema["sets"].dataType).alias("y_sets"))
+    across = pairs.where("x < y").join(side("x"), ["component", "x"]).join(side("y"), ["component", "y"]).select("x_sets", "y_sets")
+    return within.union(across).mapInArrow(run, "set_id long, links long").groupBy("set_id").agg(F.sum("links").alias("links"))
+
+
+def _grouped(docs: DataFrame, n: int, similarity: Fraction, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each row's id, ``n_shingles``, ``component_id`` and ``set_id``; the
+    ``component`` and ``size`` of each set with links; and the elements of those sets, among others."""
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     described = saved(_describe(texts, n), "ngram-sets")
     number = F.floor(F.log(F.greatest("n_shingles", F.lit(1))) / math.log(BAND) + 1e-9)
@@ -235,12 +296,12 @@ def similar_groups(docs: DataFrame, n: int = 5, similarity: float | Fraction = F
     sets = saved(described.groupBy("set_id").agg(F.min("id").alias("first_id"), F.first("n_shingles").alias("size"),
                                                  F.first("parities").alias("parities"),
                                                  F.first("more_parities").alias("more_parities")), "sets")
-    members, marks = sets.select("set_id", "first_id"), sets.drop("first_id")
+    members, marks = sets.select("set_id", "first_id", "size"), sets.drop("first_id")
     near = _may_be_similar(similarity)
     pairs = (shared.where("a < b").select("a", "b").distinct().join(marks.alias("x"), F.col("a") == F.col("x.set_id"))
              .join(marks.alias("y"), F.col("b") == F.col("y.set_id")).where(near)
              .groupBy("b").agg(F.min("a").alias("a")).select("a", "b"))  # copies of a text mostly meet the same one
-    links = _verified(saved(pairs, "pairs"), texts, members, n, similarity)
+    links, elements = _verified(saved(pairs, "pairs"), texts, members, n, similarity)
     joined = components(links)
     apart = shared.join(joined.select(F.col("node").alias("b"), "component"), "b", "left").select(
         "entry", "b", F.coalesce("component", "b").alias("component"))
@@ -249,22 +310,39 @@ def similar_groups(docs: DataFrame, n: int = 5, similarity: float | Fraction = F
     pairs = (rest.alias("x").join(rest.alias("y"), (F.col("x.entry") == F.col("y.entry"))
                                   & (F.col("x.component") < F.col("y.component")) & near)
              .select(F.least("x.b", "y.b").alias("a"), F.greatest("x.b", "y.b").alias("b")).distinct())
-    links = links.union(_verified(saved(pairs, "pairs"), texts, members, n, similarity))
-    grouped = members.join(components(links).withColumnRenamed("node", "set_id"), "set_id")
+    more_links, more_elements = _verified(saved(pairs, "pairs"), texts, members, n, similarity)
+    grouped = members.join(components(links.union(more_links)).withColumnRenamed("node", "set_id"), "set_id")
     first = grouped.groupBy("component").agg(F.min("first_id").alias("least"))
-    degree = links.select(F.col("a").alias("set_id")).union(links.select("b")).groupBy("set_id").count()
-    least = grouped.join(first, "component").join(degree, "set_id").select("set_id", "least", "count")
-    alone = members.join(least, "set_id", "left").select(
-        "set_id", F.coalesce("least", "first_id").alias("least"), F.coalesce("count", F.lit(0)).alias("links"))
-    return described.join(alone, "set_id", "left").select(
+    least = grouped.join(first, "component").select("set_id", "least")
+    named = members.join(least, "set_id", "left").select("set_id", F.coalesce("least", "first_id").alias("least"))
+    rows = described.join(named, "set_id", "left").select(
         F.col("id").alias(id_col), "n_shingles",
-        F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("id")).alias("component_id"), "links")
+        F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("id")).alias("component_id"), "set_id")
+    return rows, grouped.select("set_id", "component", "size"), elements.union(more_elements)
+
+
+def similar_groups(docs: DataFrame, n: int = 5, similarity: float | Fraction = Fraction(4, 5),
+                   id_col: str = "doc_id", text_col: str = "text", block: int = BLOCK) -> DataFrame:
+    """One row per row of ``docs``: id, ``n_shingles``, ``component_id``, ``links``.
+
+    Rows whose sets of word n-grams have at least this Jaccard ``similarity``
+    are linked; ``component_id`` is the smallest id that links lead to.
+    ``links`` counts all different sets that are similar to the row's own, each
+    once however many rows have it.  Letters A-Z count as a-z.  Texts of fewer than ``n`` words are one
+    n-gram; null texts and texts without words link with nothing, nor do rows
+    without an id, unless an equal text has one.  Rows that repeat are all returned.
+    """
+    similarity = Fraction(similarity).limit_denominator(1000)
+    rows, grouped, elements = _grouped(docs, n, similarity, id_col, text_col)
+    return rows.join(_links(grouped, elements, similarity, block), "set_id", "left").select(
+        id_col, "n_shingles", "component_id", F.coalesce("links", F.lit(0)).alias("links"))
 
 
 def one_of_each_group(docs: DataFrame, n: int = 5, similarity: float | Fraction = Fraction(4, 5),
                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs``, with all their columns, that have the smallest id of their group."""
-    others = similar_groups(docs, n, similarity, id_col, text_col).where(F.col(id_col) != F.col("component_id"))
+    rows, *_ = _grouped(docs, n, Fraction(similarity).limit_denominator(1000), id_col, text_col)
+    others = rows.where(F.col(id_col) != F.col("component_id"))
     return docs.join(others.select(id_col), id_col, "left_anti")
 
 
