@@ -26,3 +26,15 @@ def nan_to_null(c: Column) -> Column:
 def is_missing(c: Column) -> Column:
     """Null or NaN."""
     return c.isNull() | F.isnan(c)
+
+
+def normal_tails(z: Column) -> Column:
+    """The probability that a standard normal value lies at least as far from 0
+    as ``z``, on either side; off by less than 0.000001."""
+    x = F.abs(z) / F.lit(2 ** 0.5)
+    t = 1 / (1 + F.lit(0.3275911) * x)
+    # coefficients of the rational approximation of the complementary error function
+    total = F.lit(0.0)
+    for a in (1.061405429, -1.453152027, 1.421413741, -0.284496736, 0.254829592):
+        total = (total + F.lit(a)) * t
+    return total * F.exp(-x * x)

@@ -276,6 +276,53 @@ def lloyd(points: DataFrame, zcols: list[str], starts: list[list[list[float]]],
     return runs
 
 
+# ---------------------------------------------------------------- quality
+
+def quality(points: DataFrame, zcols: list[str], runs: list[LloydRun]) -> list[tuple[int, float, float]]:
+    """For each run: clusters with points, cost, and the mean silhouette in squared distances.
+
+    The mean squared distance of a point to a cluster is that to the cluster's
+    mean plus the cluster's own spread around it, so no two points are ever
+    compared: one pass adds up the spreads, a second the silhouettes.  A point
+    counts 0 when it is alone in its cluster, when no other cluster has points,
+    or when all these distances are 0.  Runs may differ in their number of
+    clusters, if the shorter ones end in centres at infinity."""
+    centres, means = np.array([r.centres for r in runs]), np.array([r.means for r in runs])
+    sizes = np.array([r.sizes for r in runs])
+    means = np.where(sizes[:, :, None] > 0, means, np.inf)
+
+    def total(measure) -> np.ndarray:
+        def partials(batches):
+            sums = np.zeros(sizes.shape)
+            for b in batches:
+                X = b[zcols].to_numpy(dtype=float)
+                for r in range(len(runs)):
+                    a = nearest_np(X, centres[r])[0]
+                    sums[r] += np.bincount(a, measure(X, r, a), sizes.shape[1])
+            run, cluster = np.nonzero(sums)
+            yield pd.DataFrame({"run": run, "cluster": cluster, "value": sums[run, cluster]})
+
+        found = np.zeros(sizes.shape)
+        for row in points.mapInPandas(partials, "run int, cluster int, value double").groupBy("run", "cluster").agg(F.sum("value").alias("value")).collect():
+            found[row["run"], row["cluster"]] = row["value"]
+        return found
+
+    spread = total(lambda X, r, a: ((X - means[r][a]) ** 2).sum(axis=1))
+    around = spread / np.maximum(sizes, 1)
+
+    def silhouette(X: np.ndarray, r: int, a: np.ndarray) -> np.ndarray:
+        D = ((X[:, None, :] - means[r][None]) ** 2).sum(axis=2) + around[r]
+        rows, n = np.arange(len(X)), sizes[r][a]
+        own = D[rows, a] * n / np.maximum(n - 1, 1)
+        D[rows, a] = np.inf
+        other = D.min(axis=1)
+        counts = (n > 1) & np.isfinite(other) & (np.maximum(own, other) > 0)
+        return np.divide(other - own, np.maximum(own, other), out=np.zeros(len(X)), where=counts)
+
+    score = total(silhouette).sum(axis=1) / np.maximum(sizes.sum(axis=1), 1)
+    return [(int((n > 0).sum()), float(c), float(s)) for n, c, s in zip(sizes, spread.sum(axis=1), score)]
+
+
 # ---------------------------------------------------------------- starts
 
 def first_rows_start(points: DataFrame, zcols: list[str], order_col: str, k: int) -> list[list[float]]:

@@ -9,10 +9,15 @@ matter how many features there are.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seedsight.functions.numeric import is_missing, nan_to_null
+from seedsight.session import cut_lineage
 
 
 def _rows(stats: DataFrame, per_feature: list[Column], keep: list[str] | None = None) -> DataFrame:
@@ -94,8 +99,10 @@ def histograms(df: DataFrame, columns: list[str], bins: int = 20) -> DataFrame:
     a constant column spans a - 0.5 to a + 0.5.  Empty bins are kept; a
     column without values has no rows.
 
-    The per-column ranges are one tiny table (one row per column) joined to
-    the values by broadcast; bin counts are a partial aggregate."""
+    The columns are stored once, for two passes.  The per-column ranges are one
+    tiny table (one row per column) joined to the values by broadcast; bin
+    counts are a partial aggregate."""
+    df = cut_lineage(df.select(*columns))
     ranges_wide = df.agg(*[x for i, c in enumerate(columns)
                            for x in (F.min(_value(c)).alias(f"a{i}"), F.max(_value(c)).alias(f"b{i}"))])
     per = [F.struct(F.lit(c).alias("feature"), F.col(f"a{i}").alias("a"), F.col(f"b{i}").alias("b"))
@@ -130,30 +137,38 @@ def histograms(df: DataFrame, columns: list[str], bins: int = 20) -> DataFrame:
 
 def correlations(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson r for every ordered pair of columns over the rows where both
-    are present (NaN counts as missing).  Each row is expanded into the
-    upper triangle of pairs inside the scan and reduced by a partial
-    aggregate per pair, so only one small row per pair and partition is
-    shuffled; the triangle is then mirrored.  r is null below two rows or
-    when either column is constant over them; r(a, a) is exactly 1 otherwise."""
+    are present (NaN counts as missing).  r is null below two rows or when
+    either column is constant over them; r(a, a) is exactly 1 otherwise.
+
+    The columns are stored once.  Each batch then multiplies the matrix of its
+    values, less the columns' means for accuracy, with itself, and only one
+    small row per pair and batch leaves a task."""
     k = len(columns)
-    pairs = [(i, j) for i in range(k) for j in range(i, k)]
-    vals = df.select(*[_value(c).alias(f"c{i}") for i, c in enumerate(columns)])
-    long = vals.select(F.inline(F.array(*[
-        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.col(f"c{i}").alias("x"), F.col(f"c{j}").alias("y"))
-        for i, j in pairs])))
-    both = F.col("x").isNotNull() & F.col("y").isNotNull()
-    stats = long.groupBy("i", "j").agg(
-        F.regr_count("y", "x").alias("n"), F.regr_sxx("y", "x").alias("sxx"),
-        F.regr_syy("y", "x").alias("syy"), F.regr_sxy("y", "x").alias("sxy"),
-        # merged partial sums leave a small rest for constant columns: their extremes tell
-        *(F.max(F.when(both, F.col(c))).alias(f"max_{c}") for c in "xy"),
-        *(F.min(F.when(both, F.col(c))).alias(f"min_{c}") for c in "xy"))
-    ok = (F.col("n") >= 2) & (F.col("min_x") < F.col("max_x")) & (F.col("min_y") < F.col("max_y"))
-    r = F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(
-        F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))))
-    upper = stats.select("i", "j", F.col("n").cast("bigint").alias("n"), F.when(ok, r).cast("double").alias("r"))
-    mirrored = upper.unionByName(upper.where(F.col("i") != F.col("j"))
-                                 .select(F.col("j").alias("i"), F.col("i").alias("j"), "n", "r"))
+    vals = cut_lineage(df.select(*[_value(c).alias(f"c{i}") for i, c in enumerate(columns)]))
+    means = np.array([m or 0.0 for m in vals.agg(*[F.avg(f"c{i}") for i in range(k)]).first()])
+    i, j = (side.ravel() for side in np.indices((k, k)))
+    measures = ["n", "sx", "sy", "sxx", "syy", "sxy", "low", "high"]
+
+    def products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            x = b.to_numpy(float)
+            here = ~np.isnan(x)
+            x, held = np.where(here, x - means, 0.0), here.astype(float)
+            n, first, squares, both = held.T @ held, x.T @ held, (x * x).T @ held, x.T @ x
+            # the extremes of a column where another is present tell whether it is constant there
+            low, high = (np.array([pick(np.where(here & here[:, [c]], x[:, [c]], worst), axis=0, initial=worst) for c in range(k)])
+                         for pick, worst in ((np.min, np.inf), (np.max, -np.inf)))
+            yield pd.DataFrame({"i": i, "j": j} | dict(zip(measures, (
+                m.ravel() for m in (n, first, first.T, squares, squares.T, both, low, high)))))
+
+    total = {m: F.sum(m) for m in measures} | {"low": F.min("low"), "high": F.max("high")}
+    stats = vals.mapInPandas(products, "i int, j int, " + ", ".join(f"{m} double" for m in measures)).groupBy("i", "j").agg(
+        *(t.alias(m) for m, t in total.items()))
+    other = stats.select(F.col("i").alias("j"), F.col("j").alias("i"), (F.col("low") < F.col("high")).alias("other_varies"))
+    less = lambda square, a, b: F.col(square) - F.col(a) * F.col(b) / F.col("n")
+    r = less("sxy", "sx", "sy") / F.sqrt(less("sxx", "sx", "sx") * less("syy", "sy", "sy"))
+    r = F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r)))
+    ok = (F.col("n") >= 2) & (F.col("low") < F.col("high")) & F.col("other_varies")
     names = F.array(*[F.lit(c) for c in columns])
-    return mirrored.select(F.element_at(names, F.col("i") + 1).alias("a"),
-                           F.element_at(names, F.col("j") + 1).alias("b"), "n", "r")
+    return stats.join(other, ["i", "j"]).select(F.element_at(names, F.col("i") + 1).alias("a"), F.element_at(names, F.col("j") + 1).alias("b"),
+                                                    F.col("n").cast("bigint").alias("n"), F.when(ok, r).alias("r"))

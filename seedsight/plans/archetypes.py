@@ -130,6 +130,15 @@ def fit_restarts(frame: DataFrame, k: int = K, runs: int = RESTARTS, seed: int =
     return Clustering(frame, scaling, points, best.centres, best, {c: i for i, c in enumerate(order)})
 
 
+def stored_clustering(frame: DataFrame, clusters: DataFrame) -> Clustering:
+    """A clustering from the reframed games and the clusters that a fit gave
+    them, for reports; its centres are the means of the clusters."""
+    scaling, points = _prepare(frame)
+    assigned = cut_lineage(clusters.select("GameID", "Cluster").join(points, "GameID"))
+    means = assigned.groupBy("Cluster").agg(*(F.avg(z) for z in ZCOLS)).orderBy("Cluster").collect()  # one row a cluster
+    return Clustering(frame, scaling, points, [list(r)[1:] for r in means], None, _assigned=assigned)
+
+
 # ---------------------------------------------------------------- reports
 
 def cluster_centres(c: Clustering) -> DataFrame:
@@ -284,7 +293,7 @@ class ArchetypeModel:
 def fit_model(frame: DataFrame, k: int = K) -> ArchetypeModel:
     """Fixed-start fit whose centres are the final cluster means."""
     c = fit_fixed_start(frame, k)
-    centres = c.run.means if c.run is not None else []
+    centres = c.run.means if c.run is not None else c.centres  # with few rows each is a centre
     return ArchetypeModel(list(CLUSTER_FEATURES), c.scaling.means, c.scaling.scales, centres)
 
 

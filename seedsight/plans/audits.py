@@ -1,8 +1,8 @@
 """Audits of the raw and clean tables: inventories, coverage, key
 uniqueness, tournament formats, seed fields and name reconciliation.
 
-Audits report; they never fail a job.  Where an audit warns, it lists a
-bounded number of examples in the log and counts the rest.
+Audits report; they never fail a job.  Where an audit warns, every finding
+has a line in the log.
 """
 
 from __future__ import annotations

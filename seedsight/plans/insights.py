@@ -114,12 +114,8 @@ def conference_upset_rates(frame: DataFrame, ratings: DataFrame) -> DataFrame:
 def rank_gap_upset_curve(matchups: DataFrame, width: int = GAP_BUCKET) -> DataFrame:
     """Eligible games by the underdog's minus the favourite's efficiency
     margin rank, in buckets of ``width`` ranks (the bucket's lower bound)."""
-    fav_won = F.coalesce(F.col("WSeed") <= F.col("LSeed"), F.lit(False))
-    gaps = (matchups.select("GameID", fav_won.alias("_fav_won"), "W_RankAdjEM", "L_RankAdjEM"))
-    frame = eligible_underdogs(underdog_frame(matchups)).select("GameID", "Upset")
-    gap = F.when(F.col("_fav_won"), F.col("L_RankAdjEM") - F.col("W_RankAdjEM")) \
-        .otherwise(F.col("W_RankAdjEM") - F.col("L_RankAdjEM"))
-    return (frame.join(gaps, "GameID").withColumn("_gap", gap).where(F.col("_gap").isNotNull())
+    frame = eligible_underdogs(underdog_frame(matchups, {"_gap": "RankAdjEM"}))
+    return (frame.where(F.col("_gap").isNotNull())
             .groupBy((F.floor(F.col("_gap") / width) * width).cast("bigint").alias("bucket"))
             .agg(F.count(F.lit(1)).alias("n_games"), F.count_if(F.col("Upset") == 1).alias("n_upsets"))
             .withColumn("upset_rate", ratio(F.col("n_upsets"), F.col("n_games"))))

@@ -43,6 +43,20 @@ def sf0001() -> str:
     return os.path.join(data_root(), "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def sf01() -> str:
+    return os.path.join(data_root(), "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def underdogs(spark, sf001):
+    """The reframed games of the sf0.01 tables."""
+    from seedsight.plans.matchups import underdogs_from
+    from seedsight.session import cut_lineage
+    from seedsight.sources.tables import RawTables
+    return cut_lineage(underdogs_from(RawTables(spark, sf001)))
+
+
 @pytest.fixture(scope="session")
 def odd() -> str:
     # the folder with nulls, repeated rows and repeated keys sits beside the scale folders

@@ -157,9 +157,8 @@ def test_archetype_report_covers_all_rows(spark, sf0001):
     assert all(r.description for r in rep)
 
 
-def test_distributed_merge_gives_same_clusters(spark, fixed, monkeypatch):
+def test_repartitioned_points_give_same_clusters(spark, fixed):
     from seedsight.operators import kmeans
-    monkeypatch.setattr(kmeans, "LOCAL_MERGE_PARTITIONS", 0)
     start = kmeans.first_rows_start(fixed.points, A.ZCOLS, "GameID", 5)
     run = kmeans.lloyd(fixed.points.repartition(3), A.ZCOLS, [start])[0]
     assert run.centres == fixed.centres
@@ -245,3 +244,14 @@ def test_profile_ranks_follow_upset_rates(fixed):
     assert (win.strength == (win.z > 0)).all()
     gap = prof[prof.feature == "SeedDiff"]
     assert (gap.strength == (gap.z <= 0)).all()
+
+
+def test_few_earlier_rows_still_score_a_season(spark, sf0001):
+    frame = underdogs_from(RawTables(spark, sf0001))
+    rows = A.clustering_rows(frame).orderBy("GameID")
+    ids = [r.GameID for r in rows.select("GameID").limit(7).collect()]
+    chosen = rows.where(F.col("GameID").isin(ids)).withColumn(
+        "Season", F.when(F.col("GameID").isin(ids[:3]), 2023).otherwise(2024).cast("bigint"))
+    model, scored = A.score_new_season(chosen, 2024)
+    assert len(model.centres) == 3
+    assert sorted(r.GameID for r in scored.collect()) == ids[3:]

@@ -50,3 +50,34 @@ def test_games_of_an_oversized_tournament_are_spread(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     window, join = plan.index("Window"), plan.index("SortMergeJoin")
     assert "_spread" in plan[window:join].split("Exchange", 1)[1]
+
+
+def test_unreadable_yearly_files_are_skipped(spark, tmp_path, caplog):
+    from pyspark.sql import types as T
+    from seedsight.sources.landing import read_yearly_json
+    # made-up payloads: two good years, one cut off, one of another kind and one with a value of another type
+    files = {2020: '[{"TeamName": "A", "Wins": 1}, {"TeamName": "", "Wins": null}]', 2021: '[{"TeamName": "B", "Wi',
+             2022: "<html>busy</html>", 2023: '[{"TeamName": "C", "Wins": 2}, {"TeamName": "D", "Wins": "many"}]',
+             2024: '[{"TeamName": "NA", "Wins": 3},\n {"TeamName": "NA", "Wins": 3}]', 2025: "[]"}
+    for year, text in files.items():
+        (tmp_path / "ratings" / f"year={year}").mkdir(parents=True)
+        (tmp_path / "ratings" / f"year={year}" / "part-0.txt").write_text(text)
+    schema = T.StructType([T.StructField("TeamName", T.StringType()), T.StructField("year", T.LongType()), T.StructField("Wins", T.LongType())])
+    with caplog.at_level("WARNING", logger="seedsight"):
+        df = read_yearly_json(spark, str(tmp_path), "ratings", schema)
+        rows = sorted(map(tuple, df.collect()), key=str)
+    assert df.schema == schema
+    assert rows == sorted([("A", 2020, 1), ("", 2020, None), ("NA", 2024, 3), ("NA", 2024, 3)], key=str)
+    skipped = [r.getMessage() for r in caplog.records if "unreadable" in r.getMessage()]
+    assert [m.split("year=")[1][:4] for m in skipped] == ["2021", "2022", "2023"]
+
+
+def test_csv_keeps_null_empty_and_na_apart(spark, tmp_path):
+    from seedsight.sources.files import read_csv, write_table
+    # made-up texts that a careless reader would change
+    texts = [None, "", "NA", "null", " spaced ", 'a "quoted", b', "two\nlines", "cr\r\nlf", "é and é", "back\\slash", '"', "\\N"]
+    df = spark.createDataFrame([*enumerate(texts)], "id long, text string").selectExpr("*", "timestamp_micros(1700000000123456 + id) AS at", "id / 7 AS x")
+    assert write_table(df, str(tmp_path), "t", formats=("csv",))
+    back = read_csv(spark, f"{tmp_path}/t.csv", df.schema)
+    assert back.schema == df.schema
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
