@@ -13,11 +13,12 @@ import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from seedsight.llm.encoding import REMEMBERED, tokenizer_path
+from seedsight.llm.encoding import REMEMBERED, chunks, in_parts, tokenizer_path
 from seedsight.llm.tables import read
 
 NEVER = 1 << 62
@@ -90,37 +91,29 @@ class WordPairs:
         self.words = regex.compile(pattern)
         self.split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.by_word: dict[str, list[int]] = {}
-        self.by_chunk: dict[str, list[int]] = {}
 
     def word(self, word: str) -> list[int]:
         ids = self.by_word.get(word)
         if ids is None:
             data = word.encode()
             ids = merge([*(self.inner[b] for b in data[:-1]), self.last[data[-1]]], self.ranks, self.merged)
-            if len(self.by_word) < REMEMBERED // 2:
-                self.by_word[word] = ids
-        return ids
-
-    def chunk(self, chunk: str) -> list[int]:
-        """Ids of text without spaces around it."""
-        ids = self.by_chunk.get(chunk)
-        if ids is None:
-            ids = []
-            for part in self.split.split(chunk):
-                if part in self.special:
-                    ids.append(self.special[part])
-                elif part:
-                    # letter by letter: the lower case of a letter does not depend on its neighbours
-                    text = regex.sub(r"\s+", " ", _composed(part))
-                    text = text.lower() if text.isascii() else "".join(map(str.lower, text))
-                    ids += [i for word in self.words.findall(text) for i in self.word(word)]
-            if len(self.by_chunk) < REMEMBERED // 2:
-                self.by_chunk[chunk] = ids
+            if len(self.by_word) >= REMEMBERED:
+                self.by_word.clear()
+            self.by_word[word] = ids
         return ids
 
     def encode(self, text: str | None) -> list[int]:
         """The ids of ``text``; none for null."""
-        return [i for chunk in (text or "").replace("\n", " ").split(" ") if chunk for i in self.chunk(chunk)]
+        ids = []
+        for part in self.split.split(text or ""):
+            if part in self.special:
+                ids.append(self.special[part])
+            elif part:
+                # letter by letter: the lower case of a letter does not depend on its neighbours
+                text = regex.sub(r"\s+", " ", _composed(part))
+                text = text.lower() if text.isascii() else "".join(map(str.lower, text))
+                ids += [i for word in self.words.findall(text) for i in self.word(word)]
+        return ids
 
     def decode(self, ids: list[int]) -> str:
         """The tokens of ``ids``, joined by spaces."""
@@ -142,15 +135,19 @@ def encode_and_decode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", t
     decoded from them.  Null texts count as empty; rows that repeat are all returned."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = word_pairs(tokenizer)
-        sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
-        for batch in batches:
-            rows = []
-            for text in batch.column(1):
-                ids = coder.encode(text.as_py())
-                rows.append((len(ids), sha(" ".join(map(coder.id_texts.__getitem__, ids))), sha(coder.decode(ids))))
-            n, coded, decoded = zip(*rows) if rows else ((), (), ())
+        sha = lambda parts: hashlib.sha256(" ".join(parts).encode()).hexdigest()
+        for batch in in_parts(batches):
+            found = chunks(batch.column(1))
+            ids = [*map(coder.encode, found.distinct)]
+            sizes = np.array([*map(len, ids)], np.int64)[found.places]
+            told = np.concatenate([[0], np.cumsum(sizes > 0)])[found.starts]  # chunks of white space have no ids
+            places = found.places[sizes > 0].tolist()
+            numbers = [" ".join(map(coder.id_texts.__getitem__, x)) for x in ids]
+            tokens = [*map(coder.decode, ids)]
+            n = np.diff(np.concatenate([[0], np.cumsum(sizes)])[found.starts])
+            coded, decoded = ([sha(map(texts.__getitem__, places[a:b])) for a, b in zip(told, told[1:])] for texts in (numbers, tokens))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(n, pa.int64()), pa.array(coded, pa.string()), pa.array(decoded, pa.string())],
+                [batch.column(0), pa.array(n), pa.array(coded, pa.string()), pa.array(decoded, pa.string())],
                 [id_col, "n_tokens", "ids_sha256", "decoded_sha256"])
 
     return docs.select(id_col, text_col).mapInArrow(

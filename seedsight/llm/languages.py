@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from seedsight.llm.encoding import in_parts
 from seedsight.llm.tables import read
 from seedsight.llm.toxicity import held_out
-from seedsight.llm.words import mixed
+from seedsight.llm.words import character_ngrams, sums
 
 BUCKETS = 1 << 17
 LONGEST = 4
@@ -39,22 +39,7 @@ class Grams(NamedTuple):
 
 
 def grams(words: pa.Array) -> Grams:
-    """The character n-grams of each word in lower case, its ends being characters too."""
-    text = "\n".join(["", *pa.compute.utf8_lower(words).to_pylist(), ""])
-    code = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.uint64)
-    edge = np.flatnonzero(code == ord("\n"))
-    word = np.repeat(np.arange(len(words)), np.diff(edge))
-    code[edge] = ord(" ")
-    total, found, owner = np.zeros(len(code), np.uint64), [], []
-    for n in range(1, LONGEST + 1):
-        total = total[:len(code) - n + 1] * np.uint64(0x100000001B3) + code[n - 1:]
-        last = np.arange(len(total)) + n - 1
-        begin = np.flatnonzero(last[:len(word)] <= edge[1:][word[:len(total)]])
-        found.append(mixed(total[begin] + np.uint64(n)) % np.uint64(BUCKETS))
-        owner.append(word[begin])
-    owner = np.concatenate(owner)
-    order = np.argsort(owner, kind="stable")
-    return Grams(np.concatenate(found)[order].astype(np.int64), np.searchsorted(owner[order], np.arange(len(words) + 1)))
+    return Grams(*character_ngrams(words, range(1, LONGEST + 1), BUCKETS))
 
 
 class Texts(NamedTuple):
@@ -74,12 +59,6 @@ def split(texts: pa.Array) -> Texts:
     return Texts(coded.dictionary, np.asarray(coded.indices), starts)
 
 
-def sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Column sums of ``values`` between neighbouring ``starts``."""
-    total = np.concatenate([np.zeros((1, values.shape[1])), np.cumsum(values, axis=0, dtype=np.float64)])
-    return total[starts[1:]] - total[starts[:-1]]
-
-
 class Model(NamedTuple):
     """Languages, the weight of each n-gram for each of them, and their biases; temperature is included."""
 

@@ -8,8 +8,8 @@ follows from the costs at the number of sets in the band.  Sets that share an
 entry are compared exactly.
 
 A group of near copies shares many entries.  Each member is compared with one
-other first, most of them with the same one.  Only members that this leaves
-apart meet in pairs, and only if their sizes and the parities of their n-grams'
+other first, most of them with the same one, and this is repeated with other
+hubs while it joins some.  Only members that this leaves apart meet in pairs, and only if their sizes and the parities of their n-grams'
 hashes allow it: sets differ in at least as many n-grams as they do in parities.
 
 That finds the groups, but not all similar pairs in them.  To count those, each
@@ -43,6 +43,8 @@ ELEMENT = np.uint64((1 << 48) - 1)
 PARITIES = 16
 #: sets over this size have more words of parities besides: they differ in most of the first even if similar
 LARGE, MORE_PARITIES = 1500, 128
+#: times that members of a group are compared with one of them before the rest meet in pairs
+HUBS = 4
 #: n-grams in a block of sets whose links are counted together, about
 BLOCK = 500_000
 
@@ -302,13 +304,28 @@ def _grouped(docs: DataFrame, n: int, similarity: Fraction, id_col: str, text_co
              .join(marks.alias("y"), F.col("b") == F.col("y.set_id")).where(near)
              .groupBy("b").agg(F.min("a").alias("a")).select("a", "b"))  # copies of a text mostly meet the same one
     links, elements = _verified(saved(pairs, "pairs"), texts, members, n, similarity)
-    joined = components(links)
-    apart = shared.join(joined.select(F.col("node").alias("b"), "component"), "b", "left").select(
-        "entry", "b", F.coalesce("component", "b").alias("component"))
-    split = apart.groupBy("entry").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("entry")
-    rest = apart.join(split, "entry").join(marks.withColumnRenamed("set_id", "b"), "b")
-    pairs = (rest.alias("x").join(rest.alias("y"), (F.col("x.entry") == F.col("y.entry"))
-                                  & (F.col("x.component") < F.col("y.component")) & near)
+
+    def still_apart() -> DataFrame:
+        """The stored sets, each with its component and marks, of entries whose sets are not all joined."""
+        joined = components(links)
+        apart = shared.join(joined.select(F.col("node").alias("b"), "component"), "b", "left").select(
+            "entry", "b", F.coalesce("component", "b").alias("component"))
+        split = apart.groupBy("entry").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("entry")
+        return saved(apart.join(split, "entry").join(marks.withColumnRenamed("set_id", "b"), "b"), "apart")
+
+    met = (F.col("x.entry") == F.col("y.entry")) & near
+    rest = still_apart()
+    for turn in range(HUBS):
+        # all sets of an entry are compared with one of them, and a set with one such hub alone
+        lot = F.xxhash64("b", F.lit(turn))
+        hubs = rest.groupBy("entry").agg(F.min_by(F.struct("b", "component", "size", "parities", "more_parities"), lot).alias("hub"), F.min(lot).alias("lot"))
+        pairs = (rest.alias("x").join(hubs.select("entry", "hub.*", "lot").alias("y"), met & (F.col("x.component") != F.col("y.component")))
+                 .groupBy("x.b").agg(F.min_by("y.b", "y.lot").alias("hub")).select(F.least("b", "hub").alias("a"), F.greatest("b", "hub").alias("b")).distinct())
+        more_links, more_elements = _verified(saved(pairs, "pairs"), texts, members, n, similarity)
+        if more_links.isEmpty():
+            break
+        links, elements, rest = links.union(more_links), elements.union(more_elements), still_apart()
+    pairs = (rest.alias("x").join(rest.alias("y"), met & (F.col("x.component") < F.col("y.component")))
              .select(F.least("x.b", "y.b").alias("a"), F.greatest("x.b", "y.b").alias("b")).distinct())
     more_links, more_elements = _verified(saved(pairs, "pairs"), texts, members, n, similarity)
     grouped = members.join(components(links.union(more_links)).withColumnRenamed("node", "set_id"), "set_id")

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seedsight.llm.encoding import encoder, tokenizer_path
+from seedsight.llm.encoding import encoder, in_parts, tokenizer_path
 from seedsight.llm.tables import partitions, read, saved
 
 SEQUENCE = 2048
@@ -34,17 +34,14 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int = END_ID, capacity:
     longer ones are cut so that only the first piece may be shorter.  Null
     texts count as empty and leave the end id alone."""
     schema = f"{id_col} {dict(docs.dtypes)[id_col]}, piece int, start long, length long, ids_crc32 long"
-    end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer).encode
-        for batch in batches:
+        for batch in in_parts(batches):
+            ids, starts = encoder(tokenizer).encode(batch.column(1), end_id)
             rows = []
-            for row, text in enumerate(batch.column(1)):
-                ids = encode(text.as_py()) + end
-                n = len(ids) // 4
+            for row, (start, n) in enumerate(zip(starts.tolist(), np.diff(starts).tolist())):
                 bounds = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]
-                rows += [(row, piece, a, b - a, zlib.crc32(ids[4 * a:4 * b]))
+                rows += [(row, piece, a, b - a, zlib.crc32(ids[start + a:start + b]))
                          for piece, (a, b) in enumerate(zip(bounds, bounds[1:]))]
             row, *rest = np.array(rows, np.int64).reshape(-1, 5).T
             rest[0] = rest[0].astype(np.int32)

@@ -49,12 +49,13 @@ def window_runs(hashes: np.ndarray, window: int, anchor: int) -> tuple[np.ndarra
     """Anchor, hash of all words, first window and number of windows of each run of a text."""
     if len(hashes) < window:
         return tuple(np.empty(0, t) for t in (np.uint64, np.uint64, np.int64, np.int64))
-    least = sliding_least(ngrams(hashes, anchor), window - anchor + 1)
+    grams = ngrams(hashes, anchor)
+    least = sliding_least(grams, window - anchor + 1)
     first = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
     many = np.diff(np.concatenate([first, [len(least)]]))
-    up, down = powers(1 << max(20, len(hashes).bit_length()))
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(hashes * up[:len(hashes)])])
-    content = mixed((sums[first + many + window - 1] - sums[first]) * down[first] + many.astype(np.uint64))
+    up, down = powers(1 << max(16, len(hashes).bit_length()))
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(grams * up[:len(grams)])])  # of n-grams: sums of few different words may cancel out
+    content = mixed((sums[first + many + window - anchor] - sums[first]) * down[first] + many.astype(np.uint64))
     return least[first], content, first, many
 
 

@@ -118,13 +118,12 @@ class Code(NamedTuple):
 
 def encode_ids(docs: DataFrame, tokenizer: str, end_id: int, id_col: str, text_col: str) -> DataFrame:
     """Id, ``n_tokens`` and ``ids`` (little-endian, 4 bytes each) of every row, ``end_id`` last."""
-    end = np.array([end_id], "<u4").tobytes()
-
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_parts(batches):
-            ids = [encoder(tokenizer).encode(text.as_py()) + end for text in batch.column(1)]
+            ids, starts = encoder(tokenizer).encode(batch.column(1), end_id)
+            by_text = pa.BinaryArray.from_buffers(pa.binary(), len(starts) - 1, [None, pa.py_buffer((starts * 4).astype(np.int32)), pa.py_buffer(ids)])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())],
+                [batch.column(0), pa.array(np.diff(starts)), by_text],
                 [id_col, "n_tokens", "ids"])
 
     return docs.select(id_col, text_col).mapInArrow(encode, f"{id_col} {dict(docs.dtypes)[id_col]}, n_tokens long, ids binary")

@@ -1,48 +1,94 @@
 """Toxicity of texts from character n-grams.
 
-A word is the mean of the vectors of its character n-grams, so an unseen
-misspelling shares most of them.  Word vectors are averaged over a passage of
-a few words and a linear softmax turns the mean into two classes; vectors and
-softmax are trained together.  A text is as toxic as its worst passage: a few
-words then count as much in a long text as in a short one.
+A word is the mean of the vectors of itself and its character n-grams, so an
+unseen misspelling shares most of them.  Word vectors are averaged over a
+text's most toxic words and a linear softmax turns the mean into two classes;
+vectors and softmax are trained together.  A few words then count as much in a
+long text as in a short one, wherever they stand.
 """
 
 from __future__ import annotations
 
-import zlib
-from array import array
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from seedsight.llm.encoding import REMEMBERED
+from seedsight.llm.encoding import in_parts
 from seedsight.llm.tables import read
+from seedsight.llm.words import character_ngrams, sums
 
-BUCKETS = 1 << 17
-PASSAGE = 5
+BUCKETS = 1 << 18
 DIMENSIONS = 8
+#: a text is judged by so many of its words
+WORST = 4
+#: the word itself counts as much as so many of its n-grams
+WHOLE = 3
+#: n-grams of fewer texts say nothing: they would only mark the texts that have them
+LEAST_TEXTS = 8
 #: toxic and clean texts to learn from, at most, and the longest of them in characters
 SAMPLE = (1000, 3000)
 SAMPLE_CHARS = 20_000
 MARKS = ".,;:!?|#%&*$()[]{}\"'`~^_-+=/\\<>@"
 
 
-def distinct_words(text: str | None) -> list[str]:
-    """The words of ``text`` in order of their first use: repeating one adds nothing."""
-    return list(dict.fromkeys((text or "").split()))
+class Vocabulary(NamedTuple):
+    """The buckets of some words: of their n-grams, where each word's begin (with a last entry), and of the words themselves."""
 
+    grams: np.ndarray
+    starts: np.ndarray
+    whole: np.ndarray
 
-def pieces(word: str) -> list[int]:
-    """Buckets of the word itself and of its character n-grams."""
-    data = f"<{word.strip(MARKS).lower()}>"
-    return [zlib.crc32(data.encode()) % BUCKETS,
-            *(zlib.crc32(data[i:i + n].encode()) % BUCKETS for n in (3, 4, 5) for i in range(len(data) - n + 1))]
+    @classmethod
+    def of(cls, words: pa.Array) -> Vocabulary:
+        plain = pa.compute.utf8_lower(pa.compute.utf8_trim(words, MARKS))
+        whole = np.array([xxhash.xxh3_64_intdigest(w) % BUCKETS for w in plain.to_pylist()], np.int64)
+        return cls(*character_ngrams(plain, range(3, 6), BUCKETS), whole)
+
+    def means(self, weights: np.ndarray) -> np.ndarray:
+        """The mean weight of each word's buckets."""
+        return (sums(weights[self.grams], self.starts) + WHOLE * weights[self.whole]) / self.sizes
+
+    @property
+    def sizes(self) -> np.ndarray:
+        return np.diff(self.starts) + WHOLE
+
+    def spread(self, by_word: np.ndarray) -> np.ndarray:
+        """What each bucket gets if every word deals out its value evenly."""
+        share = by_word / self.sizes
+        return (np.bincount(self.grams, np.repeat(share, np.diff(self.starts)), BUCKETS)
+                + WHOLE * np.bincount(self.whole, share, BUCKETS))
+
+
+class Texts(NamedTuple):
+    """Distinct words of some texts, and every pair of a text and one of its words, each once and by text."""
+
+    words: pa.Array
+    text: np.ndarray
+    word: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> Texts:
+        lists = pa.compute.utf8_split_whitespace(pa.compute.fill_null(texts, ""))
+        coded = lists.flatten().dictionary_encode()
+        row = np.repeat(np.arange(len(texts)), np.asarray(pa.compute.list_value_length(lists)))
+        pairs = np.sort(row.astype(np.int64) << 32 | np.asarray(coded.indices))
+        pairs = pairs[np.concatenate([[True], pairs[1:] != pairs[:-1]])] if len(pairs) else pairs
+        text, word = pairs >> 32, pairs & 0xFFFFFFFF
+        real = np.asarray(pa.compute.not_equal(coded.dictionary, ""))[word]  # spaces at a text's ends leave empty words
+        return cls(coded.dictionary, text[real], word[real])
+
+    def worst(self, values: np.ndarray) -> np.ndarray:
+        """Places of the WORST pairs of each text, by the ``values`` of all pairs."""
+        order = np.lexsort((-values, self.text))
+        nth = np.arange(len(order)) - np.searchsorted(self.text, self.text)
+        return order[nth < WORST]
 
 
 class Model(NamedTuple):
@@ -51,73 +97,53 @@ class Model(NamedTuple):
     weights: np.ndarray
     bias: float
 
-    def word(self, word: str) -> float:
-        return float(self.weights[pieces(word)].mean())
-
-    def score(self, values: np.ndarray) -> float:
-        """The probability of the toxic class for a text with these words' values; 0 without words."""
-        if not len(values):
-            return 0.0
-        return float(1 / (1 + np.exp(-np.clip(passages(values).max() + self.bias, -500, 500))))
+    def scores(self, texts: pa.Array) -> np.ndarray:
+        """The probability of the toxic class for each text; 0 without words."""
+        found = Texts.of(texts)
+        values = Vocabulary.of(found.words).means(self.weights)[found.word] if len(found.words) else np.zeros(0)
+        worst = found.worst(values)
+        n = np.bincount(found.text[worst], minlength=len(texts))
+        mean = np.bincount(found.text[worst], values[worst], len(texts)) / np.maximum(n, 1)
+        return np.where(n > 0, chance(mean + self.bias), 0.0)
 
 
-def passages(values: np.ndarray) -> np.ndarray:
-    """Means of every PASSAGE neighbouring values; of all, if there are fewer."""
-    if len(values) <= PASSAGE:
-        return values.mean(keepdims=True) if len(values) else values
-    sums = np.concatenate([[0.0], np.cumsum(values)])
-    return (sums[PASSAGE:] - sums[:-PASSAGE]) / PASSAGE
+def chance(logit: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(logit, -500, 500)))
 
 
-def train(texts: list[str], toxic: np.ndarray, rounds: int = 60, seed: int = 0) -> Model:
+def train(texts: list[str], toxic: np.ndarray, rounds: int = 50, seed: int = 0) -> Model:
     """Fit the vectors and the softmax to labelled texts; without toxic ones nothing is toxic.
 
-    Every round finds each text's worst passage and follows the gradient of
-    the log loss there and, in the first half, in the text's mean as well."""
-    number: dict[str, int] = {}
-    docs = [np.array([number.setdefault(w, len(number)) for w in distinct_words(t)], np.int32) for t in texts]
-    toxic, docs = toxic[[len(d) > 0 for d in docs]], [d for d in docs if len(d)]
-    if not toxic.any():
+    Every round finds each text's worst words and follows the gradient of the
+    log loss there and, in the first half, in the mean of all its words as well."""
+    found = Texts.of(pa.array(texts, pa.string()))
+    if not toxic[np.isin(np.arange(len(texts)), found.text)].any():
         return Model(np.zeros(BUCKETS, np.float32), -20.0)
-    sizes, buckets = np.empty(len(number), np.int32), array("i")
-    for i, word in enumerate(number):
-        before = len(buckets)
-        buckets.extend(pieces(word))
-        sizes[i] = len(buckets) - before
-    grams = np.frombuffer(buckets, np.int32)
-    first = np.cumsum(sizes) - sizes
-    words, long = np.concatenate(docs), np.array([*map(len, docs)])
-    starts = np.cumsum(long) - long
-    width = np.minimum(long, PASSAGE)
-    # the places where a passage of each text may begin
-    begins = np.concatenate([np.arange(s, s + n - w + 1) for s, n, w in zip(starts, long, width)])
-    owner = np.repeat(np.arange(len(docs)), long - width + 1)
-    heads = np.cumsum(long - width + 1) - (long - width + 1)
+    vocabulary = Vocabulary.of(found.words)
+    held = np.bincount(found.text, minlength=len(texts))
+    often = np.bincount(found.word, minlength=len(found.words))
+    # texts with two words of a bucket count twice
+    known = np.bincount(vocabulary.grams, np.repeat(often, np.diff(vocabulary.starts)), BUCKETS) + np.bincount(
+        vocabulary.whole, often, BUCKETS) >= LEAST_TEXTS
     rng = np.random.default_rng(seed)
-    vectors = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32)
+    vectors = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32) * known[:, None]
     softmax = rng.normal(0, 0.5, (DIMENSIONS, 2))
     bias = np.zeros(2)
     parts = [vectors, softmax, bias]
     means, squares = [np.zeros_like(p) for p in parts], [np.zeros_like(p) for p in parts]
-    balance = np.where(toxic == 1, 0.25 / toxic.sum(), 0.75 / max(1, (toxic == 0).sum()))
+    balance = np.where(toxic == 1, 0.25 / toxic.sum(), 0.75 / max(1, (toxic == 0).sum())) * (held > 0)
+    everything = np.arange(len(found.text))
     for step in range(1, rounds + 1):
         side = softmax[:, 1] - softmax[:, 0]
-        value = np.add.reduceat((vectors @ side)[grams], first) / sizes
-        sums = np.concatenate([[0.0], np.cumsum(value[words])])
-        mean = (sums[begins + width[owner]] - sums[begins]) / width[owner]
-        worst = np.maximum.reduceat(mean, heads)
-        hit = np.full(len(docs), -1)
-        at = np.flatnonzero(mean == worst[owner])
-        hit[owner[at]] = begins[at]
-        grad_word = np.zeros(len(number))
-        grad_bias = 0.0
-        spans = [(hit, width, worst)] + [(starts, long, (sums[starts + long] - sums[starts]) / long)] * (step <= rounds // 2)
-        for begin, n, logit in spans:
-            error = (1 / (1 + np.exp(-(logit + bias[1] - bias[0]))) - toxic) * balance
-            at = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(begin, n)
-            grad_word += np.bincount(words[at], np.repeat(error / n, n), len(number))
+        values = vocabulary.means(vectors @ side)[found.word]
+        by_word, grad_bias = np.zeros(len(found.words)), 0.0
+        for chosen in [found.worst(values)] + [everything] * (step <= rounds // 2):
+            text = found.text[chosen]
+            n = np.maximum(np.bincount(text, minlength=len(texts)), 1)
+            error = (chance(np.bincount(text, values[chosen], len(texts)) / n + bias[1] - bias[0]) - toxic) * balance
+            by_word += np.bincount(found.word[chosen], (error / n)[text], len(by_word))
             grad_bias += error.sum()
-        by_gram = np.bincount(grams, np.repeat(grad_word / sizes, sizes), BUCKETS)
+        by_gram = vocabulary.spread(by_word) * known
         lean = vectors.T @ by_gram
         grads = [by_gram[:, None] * side, np.stack([-lean, lean], 1), np.array([-grad_bias, grad_bias])]
         for part, grad, m, v in zip(parts, grads, means, squares):
@@ -143,19 +169,8 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 def _scores(docs: DataFrame, model: Model, text_col: str, schema: StructType, below: float | None) -> DataFrame:
     """``docs`` with a last column of scores, or, with ``below``, the rows that score less."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, float] = {}
-
-        def value(word: str) -> float:
-            found = known.get(word)
-            if found is None:
-                found = model.word(word)
-                if len(known) < REMEMBERED:
-                    known[word] = found
-            return found
-
-        for batch in batches:
-            texts = batch.column(place)
-            scores = pa.array([model.score(np.array([*map(value, distinct_words(t.as_py()))])) for t in texts], pa.float64())
+        for batch in in_parts(batches, place):
+            scores = pa.array(model.scores(batch.column(place)))
             if below is None:
                 yield pa.RecordBatch.from_arrays([*batch.columns[:place], scores], schema.names)
             else:

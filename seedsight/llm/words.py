@@ -8,6 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
+import xxhash
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 SPACES = b" \t\n\x0b\x0c\r"
@@ -48,20 +49,21 @@ def words(texts: pa.Array, lower: bool = False) -> Words:
     content = texts.buffers()[2]
     data = np.frombuffer(content, np.uint8)[places[0]:places[-1]] if content else np.empty(0, np.uint8)
     places = places - places[0]
-    letters = np.arange(256, dtype=np.uint64) + 1
+    letters = np.arange(256, dtype=np.uint8)
     if lower:
         letters[65:91] += 32
-    letters[list(SPACES)] = 0
-    value = letters[data]
-    inside = np.concatenate([[False], value > 0, [False]])
+    separates = np.zeros(256, bool)
+    separates[list(SPACES)] = True
+    inside = np.concatenate([[False], ~separates[data], [False]])
     opens = np.zeros(len(data) + 1, bool)
     opens[places] = True  # words do not run on into the next text
     begins = np.flatnonzero(inside[1:] & (~inside[:-1] | opens))
     ends = np.flatnonzero(inside[:-1] & (~inside[1:] | opens))
-    up, down = powers(1 << max(20, len(data).bit_length()))
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(value * up[:len(data)])])
-    hashes = mixed((sums[ends] - sums[begins]) * down[begins])
-    return Words(hashes, begins, ends, np.searchsorted(begins, places), data)
+    # the words side by side, so that Arrow can number the distinct ones
+    spelled, bounds = letters[data[inside[1:-1]]], np.concatenate([[0], np.cumsum(ends - begins)])
+    coded = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(begins), [None, pa.py_buffer(bounds), pa.py_buffer(spelled)]).dictionary_encode()
+    distinct = np.array([*map(xxhash.xxh3_64_intdigest, coded.dictionary.to_pylist())], np.uint64)
+    return Words(distinct[np.asarray(coded.indices)], begins, ends, np.searchsorted(begins, places), data)
 
 
 def ngrams(hashes: np.ndarray, n: int) -> np.ndarray:
@@ -70,3 +72,30 @@ def ngrams(hashes: np.ndarray, n: int) -> np.ndarray:
     for i in range(n):
         total = total * BASE + hashes[i:i + len(total)]
     return mixed(total)
+
+
+def character_ngrams(words: pa.Array, sizes: range, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of the character n-grams of each word in lower case, its ends
+    being characters too, and where each word's begin (with a last entry)."""
+    text = "\n".join(["", *pa.compute.utf8_lower(words).to_pylist(), ""])
+    code = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.uint64)
+    edge = np.flatnonzero(code == ord("\n"))
+    word = np.repeat(np.arange(len(words)), np.diff(edge))
+    code[edge] = ord(" ")
+    total, found, owner = np.zeros(len(code), np.uint64), [], []
+    for n in range(1, sizes.stop):
+        total = total[:max(0, len(code) - n + 1)] * np.uint64(0x100000001B3) + code[n - 1:]
+        if n in sizes:
+            last = np.arange(len(total)) + n - 1
+            begin = np.flatnonzero(last[:len(word)] <= edge[1:][word[:len(total)]])
+            found.append(mixed(total[begin] + np.uint64(n)) % np.uint64(buckets))
+            owner.append(word[begin])
+    owner = np.concatenate(owner)
+    order = np.argsort(owner, kind="stable")
+    return np.concatenate(found)[order].astype(np.int64), np.searchsorted(owner[order], np.arange(len(words) + 1))
+
+
+def sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Sums of ``values`` (of each column) between neighbouring ``starts``."""
+    total = np.concatenate([np.zeros((1, *values.shape[1:])), np.cumsum(values, axis=0, dtype=np.float64)])
+    return total[starts[1:]] - total[starts[:-1]]
