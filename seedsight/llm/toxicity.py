@@ -35,6 +35,8 @@ LEAST_TEXTS = 8
 #: toxic and clean texts to learn from, at most, and the longest of them in characters
 SAMPLE = (1000, 3000)
 SAMPLE_CHARS = 20_000
+#: words whose n-grams are handled at a time, to bound memory
+PART = 20_000
 MARKS = ".,;:!?|#%&*$()[]{}\"'`~^_-+=/\\<>@"
 
 
@@ -49,11 +51,17 @@ class Vocabulary(NamedTuple):
     def of(cls, words: pa.Array) -> Vocabulary:
         plain = pa.compute.utf8_lower(pa.compute.utf8_trim(words, MARKS))
         whole = np.array([xxhash.xxh3_64_intdigest(w) % BUCKETS for w in plain.to_pylist()], np.int64)
-        return cls(*character_ngrams(plain, range(3, 6), BUCKETS), whole)
+        parts = [character_ngrams(plain[i:i + PART], range(3, 6), BUCKETS) for i in range(0, len(plain), PART)]
+        sizes = np.concatenate([np.zeros(1, np.int64), *(np.diff(starts) for _, starts in parts)])
+        return cls(np.concatenate([np.empty(0, np.int32), *(grams.astype(np.int32) for grams, _ in parts)]), np.cumsum(sizes), whole)
 
     def means(self, weights: np.ndarray) -> np.ndarray:
         """The mean weight of each word's buckets."""
-        return (sums(weights[self.grams], self.starts) + WHOLE * weights[self.whole]) / self.sizes
+        total = WHOLE * weights[self.whole]
+        for a in range(0, len(total), PART):
+            starts = self.starts[a:a + PART + 1]
+            total[a:a + PART] += sums(weights[self.grams[starts[0]:starts[-1]]], starts - starts[0])
+        return total / self.sizes
 
     @property
     def sizes(self) -> np.ndarray:
@@ -62,8 +70,11 @@ class Vocabulary(NamedTuple):
     def spread(self, by_word: np.ndarray) -> np.ndarray:
         """What each bucket gets if every word deals out its value evenly."""
         share = by_word / self.sizes
-        return (np.bincount(self.grams, np.repeat(share, np.diff(self.starts)), BUCKETS)
-                + WHOLE * np.bincount(self.whole, share, BUCKETS))
+        total = WHOLE * np.bincount(self.whole, share, BUCKETS)
+        for a in range(0, len(share), PART):
+            starts = self.starts[a:a + PART + 1]
+            total += np.bincount(self.grams[starts[0]:starts[-1]], np.repeat(share[a:a + PART], np.diff(starts)), BUCKETS)
+        return total
 
 
 class Texts(NamedTuple):
@@ -82,13 +93,23 @@ class Texts(NamedTuple):
         pairs = pairs[np.concatenate([[True], pairs[1:] != pairs[:-1]])] if len(pairs) else pairs
         text, word = pairs >> 32, pairs & 0xFFFFFFFF
         real = np.asarray(pa.compute.not_equal(coded.dictionary, ""))[word]  # spaces at a text's ends leave empty words
-        return cls(coded.dictionary, text[real], word[real])
+        return cls(coded.dictionary, text[real].astype(np.int32), word[real].astype(np.int32))
 
     def worst(self, values: np.ndarray) -> np.ndarray:
         """Places of the WORST pairs of each text, by the ``values`` of all pairs."""
-        order = np.lexsort((-values, self.text))
-        nth = np.arange(len(order)) - np.searchsorted(self.text, self.text)
-        return order[nth < WORST]
+        if not len(values):
+            return np.empty(0, np.int64)
+        opens = np.concatenate([[True], self.text[1:] != self.text[:-1]])
+        heads, owner = np.flatnonzero(opens), np.cumsum(opens) - 1
+        left, chosen = values.astype(float), []
+        for _ in range(WORST):
+            top = np.maximum.reduceat(left, heads)
+            hit = np.flatnonzero((left == top[owner]) & (left > -np.inf))[::-1]
+            first = np.full(len(heads), -1)
+            first[owner[hit]] = hit  # of equal ones the first, which is written last
+            chosen.append(first[first >= 0])
+            left[chosen[-1]] = -np.inf
+        return np.concatenate(chosen)
 
 
 class Model(NamedTuple):
@@ -123,8 +144,7 @@ def train(texts: list[str], toxic: np.ndarray, rounds: int = 50, seed: int = 0)
     held = np.bincount(found.text, minlength=len(texts))
     often = np.bincount(found.word, minlength=len(found.words))
     # texts with two words of a bucket count twice
-    known = np.bincount(vocabulary.grams, np.repeat(often, np.diff(vocabulary.starts)), BUCKETS) + np.bincount(
-        vocabulary.whole, often, BUCKETS) >= LEAST_TEXTS
+    known = vocabulary.spread(often * vocabulary.sizes) >= LEAST_TEXTS
     rng = np.random.default_rng(seed)
     vectors = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32) * known[:, None]
     softmax = rng.normal(0, 0.5, (DIMENSIONS, 2))
