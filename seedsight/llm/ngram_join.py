@@ -44,7 +44,7 @@ PARITIES = 16
 #: sets over this size have more words of parities besides: they differ in most of the first even if similar
 LARGE, MORE_PARITIES = 1500, 128
 #: times that members of a group are compared with one of them before the rest meet in pairs
-HUBS = 4
+HUBS = 2
 #: n-grams in a block of sets whose links are counted together, about
 BLOCK = 500_000
 
@@ -305,27 +305,33 @@ def _grouped(docs: DataFrame, n: int, similarity: Fraction, id_col: str, text_co
              .groupBy("b").agg(F.min("a").alias("a")).select("a", "b"))  # copies of a text mostly meet the same one
     links, elements = _verified(saved(pairs, "pairs"), texts, members, n, similarity)
 
-    def still_apart() -> DataFrame:
-        """The stored sets, each with its component and marks, of entries whose sets are not all joined."""
-        joined = components(links)
-        apart = shared.join(joined.select(F.col("node").alias("b"), "component"), "b", "left").select(
+    def still_apart(joined: DataFrame) -> DataFrame:
+        """``entry``, ``b`` and ``component`` of the entries whose sets are not all joined, stored."""
+        apart = shared.join(joined.withColumnRenamed("node", "b"), "b", "left").select(
             "entry", "b", F.coalesce("component", "b").alias("component"))
         split = apart.groupBy("entry").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("entry")
-        return saved(apart.join(split, "entry").join(marks.withColumnRenamed("set_id", "b"), "b"), "apart")
+        return saved(apart.join(split, "entry"), "apart")
 
-    met = (F.col("x.entry") == F.col("y.entry")) & near
-    rest = still_apart()
+    joined = components(links)
+    rest = still_apart(joined)
     for turn in range(HUBS):
-        # all sets of an entry are compared with one of them, and a set with one such hub alone
-        lot = F.xxhash64("b", F.lit(turn))
-        hubs = rest.groupBy("entry").agg(F.min_by(F.struct("b", "component", "size", "parities", "more_parities"), lot).alias("hub"), F.min(lot).alias("lot"))
-        pairs = (rest.alias("x").join(hubs.select("entry", "hub.*", "lot").alias("y"), met & (F.col("x.component") != F.col("y.component")))
-                 .groupBy("x.b").agg(F.min_by("y.b", "y.lot").alias("hub")).select(F.least("b", "hub").alias("a"), F.greatest("b", "hub").alias("b")).distinct())
+        # all sets of an entry are compared with one of them, and a set with one such hub alone; names are hashes, so
+        # that flipping the same bits of all puts them into another random order
+        flip = int(mixed(np.array([turn], np.uint64)).view(np.int64)[0])
+        hubs = rest.groupBy("entry").agg(F.min(F.col("b").bitwiseXOR(F.lit(flip))).alias("hub"))
+        pairs = (rest.join(hubs, "entry").select("b", "component", F.col("hub").bitwiseXOR(F.lit(flip)).alias("a")).distinct()
+                 .join(joined.select(F.col("node").alias("a"), F.col("component").alias("other")), "a", "left")
+                 .where(F.col("component") != F.coalesce("other", "a")).select("a", "b")
+                 .join(marks.alias("x"), F.col("a") == F.col("x.set_id")).join(marks.alias("y"), F.col("b") == F.col("y.set_id"))
+                 .where(near).groupBy("b").agg(F.min(F.col("a").bitwiseXOR(F.lit(flip))).bitwiseXOR(F.lit(flip)).alias("a")).select("a", "b"))
         more_links, more_elements = _verified(saved(pairs, "pairs"), texts, members, n, similarity)
         if more_links.isEmpty():
             break
-        links, elements, rest = links.union(more_links), elements.union(more_elements), still_apart()
-    pairs = (rest.alias("x").join(rest.alias("y"), met & (F.col("x.component") < F.col("y.component")))
+        links, elements = links.union(more_links), elements.union(more_elements)
+        joined = components(links)
+        rest = still_apart(joined)
+    marked = rest.join(marks.withColumnRenamed("set_id", "b"), "b")
+    pairs = (marked.alias("x").join(marked.alias("y"), (F.col("x.entry") == F.col("y.entry")) & near & (F.col("x.component") < F.col("y.component")))
              .select(F.least("x.b", "y.b").alias("a"), F.greatest("x.b", "y.b").alias("b")).distinct())
     more_links, more_elements = _verified(saved(pairs, "pairs"), texts, members, n, similarity)
     grouped = members.join(components(links.union(more_links)).withColumnRenamed("node", "set_id"), "set_id")
