@@ -1,7 +1,8 @@
 """Matching names of the same things between two sources that spell them differently.
 
-Names meet when they share one of their two rarest words; common words alone
-never bring names together, so that no word gathers a large part of them.
+Names meet when they share one of their rarest words.  In a name of two words
+the second rarest may be one that a large part of all names has, so names
+should meet by their rarest word first, and by two only if that settles nothing.
 Pairs are compared word by word, where a word may be abbreviated, lack its
 accents or be cut short with its name.  Evidence from outside the names may
 be added, and in the end every name has one partner at most.
@@ -62,19 +63,22 @@ def name_likeness(a: str, b: str) -> float:
     return max(score, SHORT) if len(x) > 1 and len(short) >= 20 and long.startswith(short) else score
 
 
-def _stems(names: DataFrame, column: str) -> DataFrame:
-    """``column`` and ``stem``, a row for each word."""
+def _stems(names: DataFrame, column: str, letters: int | None) -> DataFrame:
+    """``column`` and ``stem``, a row for each word or its first ``letters``."""
     def run(batches):
         for b in batches:
-            found = b.assign(stem=[sorted({w[:STEM] for w in words(n)}) for n in b[column]])
+            found = b.assign(stem=[sorted({w[:letters] for w in words(n)}) for n in b[column]])
             yield found.explode("stem").dropna()
 
     return names.select(column).mapInPandas(run, f"`{column}` string, stem string")
 
 
-def candidates(left: DataFrame, right: DataFrame, rarest: int = 2) -> DataFrame:
-    """Pairs of ``left`` and ``right`` names that share one of their ``rarest`` words, with their ``likeness``."""
-    left, right = cut_lineage(_stems(left, "left")), cut_lineage(_stems(right, "right"))
+def candidates(left: DataFrame, right: DataFrame, rarest: int = 2, letters: int | None = STEM) -> DataFrame:
+    """Pairs of ``left`` and ``right`` names that share one of their ``rarest`` words, with their ``likeness``.
+
+    Words are the same if their first ``letters`` are, or all letters if that is None."""
+    tasks = 4 * left.sparkSession.sparkContext.defaultParallelism  # comparing takes long for few bytes
+    left, right = cut_lineage(_stems(left, "left", letters)), cut_lineage(_stems(right, "right", letters))
     count = lambda stems, name: stems.groupBy("stem").agg(F.count("*").alias(name))
     often = count(left, "l").join(count(right, "r"), "stem").select("stem", (F.col("l") * F.col("r")).alias("often"))
 
@@ -86,7 +90,8 @@ def candidates(left: DataFrame, right: DataFrame, rarest: int = 2) -> DataFrame:
         for b in batches:
             yield b.assign(likeness=[*map(name_likeness, b["left"], b["right"])] if len(b) else pd.Series(dtype=float))
 
-    return (rare(left, "left").join(rare(right, "right"), "stem").select("left", "right").distinct()
+    return (rare(left, "left").join(rare(right, "right"), "stem").select("left", "right")
+            .repartition(tasks, "left", "right").distinct()
             .mapInPandas(run, "left string, right string, likeness double"))
 
 

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seedsight.functions.seeds import is_valid_seed_code, seed_number
-from seedsight.operators.name_matching import candidates, one_to_one
+from seedsight.operators.name_matching import STEM, candidates, one_to_one
 from seedsight.session import cut_lineage
 from seedsight.sources.tables import RawTables
 
 #: names less alike than this are never proposed
 PLAUSIBLE = 0.6
+#: names at least this alike differ by no more than short forms, accents and punctuation
+SURE = 0.9
 #: how far seeds that agree or differ move the score
 EVIDENCE = 0.3
 
@@ -32,15 +34,23 @@ def suggest_name_mapping(team_names: DataFrame, seeds: DataFrame, ratings: DataF
     """The statistics source's name for each results name that it does not have as it stands.
 
     Names of either source that the other has, too, are settled and proposed
-    for nothing else.  A name without a plausible counterpart gets no row."""
+    for nothing else.  Names that share their rarest word and are surely alike
+    are paired first, the others by the beginnings of their two rarest words.
+    A name without a plausible counterpart gets no row."""
     results = team_names.select(F.col("TeamName").alias("left")).distinct()
     stats = ratings.select(F.col("TeamName").alias("right")).distinct()
     same = F.col("left") == F.col("right")
-    open_names, free = results.join(stats, same, "left_anti"), stats.join(results, same, "left_anti")
-    pairs = cut_lineage(candidates(open_names, free).where(F.col("likeness") >= PLAUSIBLE))
-    judged = seed_agreement(pairs, team_names, seeds, ratings)
+    open_names, free = cut_lineage(results.join(stats, same, "left_anti")), cut_lineage(stats.join(results, same, "left_anti"))
     score = F.col("likeness") * (1 - EVIDENCE + EVIDENCE * F.col("agreement"))
-    return one_to_one(judged.select("left", "right", score.alias("score"))).select(
+
+    def paired(least: float, rarest: int, letters: int | None) -> DataFrame:
+        pairs = cut_lineage(candidates(open_names, free, rarest, letters).where(F.col("likeness") >= least))
+        judged = seed_agreement(pairs, team_names, seeds, ratings)
+        return one_to_one(judged.select("left", "right", score.alias("score")))
+
+    sure = cut_lineage(paired(SURE, 1, None))
+    open_names, free = open_names.join(sure, "left", "left_anti"), free.join(sure, "right", "left_anti")
+    return sure.union(paired(PLAUSIBLE, 2, STEM)).select(
         F.col("left").alias("results_name"), F.col("right").alias("stats_name"), "score")
 
 
