@@ -18,7 +18,6 @@ from __future__ import annotations
 import logging
 import math
 from dataclasses import dataclass, field
-from itertools import count
 from decimal import Decimal, localcontext
 
 import numpy as np
@@ -103,11 +102,15 @@ def nearest_np(X: np.ndarray, C: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Nearest centre of each row of X (ties to the lowest id) and the
     squared Euclidean distance to it.  Every assignment in this module goes
     through this one function, so fitting and scoring agree to the bit."""
-    D = ((X[:, None, :] - C[None, :, :]) ** 2).sum(axis=2)
+    D = _squared_distances(X, C)
     a = D.argmin(axis=1)
     return a, D[np.arange(len(X)), a]
 
 
+def _squared_distances(X: np.ndarray, C: np.ndarray) -> np.ndarray:
+    return np.stack([((X - c) ** 2).sum(axis=1) for c in C], axis=1)
+
+
 def assign(points: DataFrame, zcols: list[str], centres: list[list[float]], keep: list[str],
            name: str = "Cluster", distance: str | None = None) -> DataFrame:
     """``keep`` columns and the nearest centre of each point, computed on
@@ -157,6 +160,8 @@ class LloydRun:
 
 
 _HALF = 26  # quantised values are split in two 26-bit halves for int64 sums
+#: a run is carried on over the points near a border alone while they are at most this share of all points, and this many
+NEAR_SHARE, NEAR_MOST = 0.2, 250_000
 
 
 def _fixed_point_bits(points: DataFrame, zcols: list[str]) -> list[int]:
@@ -166,62 +171,116 @@ def _fixed_point_bits(points: DataFrame, zcols: list[str]) -> list[int]:
     return [52 - int(math.ceil(math.log2((r[z] or 0.0) + 1.0))) for z in zcols]
 
 
+def _sums(X: np.ndarray, a: np.ndarray, k: int, bits: list[int]) -> np.ndarray:
+    """Per cluster, the number of points and the exact sums of both halves of their coordinates."""
+    q = np.rint(X * np.array([2.0 ** b for b in bits])).astype(np.int64)
+    parts = np.hstack([np.ones((len(X), 1), dtype=np.int64), q >> _HALF, q & ((1 << _HALF) - 1)])
+    sums = np.zeros((k, parts.shape[1]), dtype=np.int64)
+    for j in np.unique(a):
+        sums[j] = parts[a == j].sum(axis=0)
+    return sums
+
+
+def _means(sums, centres, bits: list[int]) -> list[list[float]]:
+    """The mean of each cluster from its exact sums; an empty cluster keeps its centre."""
+    d, out = len(bits), []
+    for row, centre in zip(sums, centres):
+        n, *halves = map(int, row)
+        whole = [(h << _HALF) + l for h, l in zip(halves[:d], halves[d:])]
+        out.append([w / (n << b) if b >= 0 else (w << -b) / n for w, b in zip(whole, bits)] if n else list(map(float, centre)))
+    return out
+
+
+def _moved(new, old) -> float:
+    """How far the centre went that went farthest."""
+    new, old = np.asarray(new), np.asarray(old)
+    return float(np.sqrt((np.subtract(new, old, out=np.zeros(new.shape), where=new != old) ** 2).sum(axis=1)).max())
+
+
+def _nearest_and_border(X: np.ndarray, C: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``nearest_np``, and which points may get another nearest centre before
+    some centre is farther than ``reach`` from its place in C."""
+    D = _squared_distances(X, C)
+    a = D.argmin(axis=1)
+    d2 = D[np.arange(len(X)), a]
+    D[np.arange(len(X)), a] = np.inf
+    first, second = np.sqrt(d2), np.sqrt(D.min(axis=1))
+    return a, d2, second - first <= 2 * reach + 1e-7 * (1 + reach + first)
+
+
 class _StepPlan:
     """The parts of a Lloyd step that stay the same from step to step: the
     projected points and the merge of partial rows (built once, since each
     expression costs a round trip to the JVM)."""
 
-    def __init__(self, points: DataFrame, zcols: list[str], k: int):
-        d = len(zcols)
-        self.zcols, self.k, self.d = zcols, k, d
+    def __init__(self, points: DataFrame, zcols: list[str], k: int, bits: list[int]):
+        self.zcols, self.k, self.bits = zcols, k, bits
         self.source = points.select(*zcols)
-        self.cols = (["run", "cluster", "n", "changed", "cost"] + [f"hi{i}" for i in range(d)]
-                     + [f"lo{i}" for i in range(d)])
-        self.schema = ", ".join(["run int", "cluster int", "n bigint", "changed bigint", "cost double"]
-                                + [f"hi{i} bigint" for i in range(d)] + [f"lo{i} bigint" for i in range(d)])
-        exact = T.DecimalType(38, 0)
-        self.keys = [F.col("run"), F.col("cluster")]
-        self.aggs = ([F.sum("n").alias("n"), F.sum("changed").alias("changed"), F.sum("cost").alias("cost")]
-                     + [F.sum(F.col(f"hi{i}").cast(exact)).alias(f"hi{i}") for i in range(d)]
-                     + [F.sum(F.col(f"lo{i}").cast(exact)).alias(f"lo{i}") for i in range(d)])
-
-    def run(self, runs: list[int], C: np.ndarray, P: np.ndarray | None, bits: list[int]) -> list:
+        self.parts = [f"s{i}" for i in range(1 + 2 * len(zcols))]
+        self.cols = ["run", "cluster", "near", "cost", *self.parts]
+        self.schema = "run int, cluster int, near bigint, cost double, " + ", ".join(f"{p} bigint" for p in self.parts)
+        self.aggs = [F.sum("near").alias("near"), F.sum("cost").alias("cost"),
+                     *(F.sum(F.col(p).cast(T.DecimalType(38, 0))).alias(p) for p in self.parts)]
+
+    def run(self, runs: list[int], C: np.ndarray, reach: list[float]) -> list:
         """One Lloyd step for the given runs as a distributed aggregate.
 
         On each partition, Arrow batches are assigned with NumPy and reduced
-        to per-(run, cluster) counts, costs, changed assignments and exact
-        integer coordinate sums; Spark adds the partial rows of all
+        to per-(run, cluster) counts, costs, exact integer coordinate sums and
+        the number of points near a border; Spark adds the partial rows of all
         partitions."""
-        k, d, zcols, cols = self.k, self.d, self.zcols, self.cols
-        scale = np.array([2.0 ** b for b in bits])
+        k, zcols, bits, cols = self.k, self.zcols, self.bits, self.cols
 
         def partials(batches):
-            n = np.zeros((len(runs), k), dtype=np.int64)
-            changed = np.zeros((len(runs), k), dtype=np.int64)
-            cost = np.zeros((len(runs), k))
-            hi = np.zeros((len(runs), k, d), dtype=np.int64)
-            lo = np.zeros((len(runs), k, d), dtype=np.int64)
+            sums = np.zeros((len(runs), k, 1 + 2 * len(zcols)), dtype=np.int64)
+            near, cost = np.zeros((len(runs), k)), np.zeros((len(runs), k))
             for b in batches:
                 X = b[zcols].to_numpy(dtype=float)
-                q = np.rint(X * scale).astype(np.int64)
-                qh, ql = q >> _HALF, q & ((1 << _HALF) - 1)
                 for slot in range(len(runs)):
-                    a, d2 = nearest_np(X, C[slot])
-                    moved = np.ones(len(X), dtype=bool) if P is None else nearest_np(X, P[slot])[0] != a
-                    n[slot] += np.bincount(a, minlength=k)
-                    changed[slot] += np.bincount(a, weights=moved, minlength=k).astype(np.int64)
+                    a, d2, border = _nearest_and_border(X, C[slot], reach[slot])
+                    sums[slot] += _sums(X, a, k, bits)
+                    near[slot] += np.bincount(a, weights=border, minlength=k)
                     cost[slot] += np.bincount(a, weights=d2, minlength=k)
-                    for j in np.unique(a):
-                        m = a == j
-                        hi[slot, j] += qh[m].sum(axis=0)
-                        lo[slot, j] += ql[m].sum(axis=0)
-            rows = [[runs[slot], j, int(n[slot, j]), int(changed[slot, j]), float(cost[slot, j])]
-                    + hi[slot, j].tolist() + lo[slot, j].tolist()
-                    for slot in range(len(runs)) for j in range(k) if n[slot, j] > 0]
+            rows = [[runs[slot], j, int(near[slot, j]), float(cost[slot, j]), *sums[slot, j].tolist()]
+                    for slot in range(len(runs)) for j in range(k) if sums[slot, j, 0] > 0]
             yield pd.DataFrame(rows, columns=cols)
 
-        parts = self.source.mapInPandas(partials, self.schema)
-        return parts.groupBy(*self.keys).agg(*self.aggs).collect()
+        return self.source.mapInPandas(partials, self.schema).groupBy("run", "cluster").agg(*self.aggs).collect()
+
+    def carry_on(self, runs: list[int], C: np.ndarray, reach: list[float], most: list[int | None]) -> list:
+        """The next Lloyd steps of the given runs, as many as one pass can tell: a row for each run.
+
+        While no centre is farther than ``reach`` from its place in C, only
+        points near a border can change their cluster.  All others count by
+        their sums, so each run goes on in a task that holds its few near
+        points, and takes the very steps that passes over all points would."""
+        k, zcols, bits = self.k, self.zcols, self.bits
+        slots = {r: i for i, r in enumerate(runs)}
+
+        def split(batches):
+            for b in batches:
+                X = b[zcols].to_numpy(dtype=float)
+                rows = []
+                for r, i in slots.items():
+                    a, _, border = _nearest_and_border(X, C[i], reach[i])
+                    rows.append((r, _sums(X[~border], a[~border], k, bits).tobytes(), X[border].tobytes()))
+                yield pd.DataFrame(rows, columns=["run", "settled", "near"])
+
+        def steps(found):
+            r = int(found["run"].iloc[0])
+            i = slots[r]
+            settled = sum(np.frombuffer(s, dtype=np.int64).reshape(k, -1) for s in found["settled"])
+            X = np.frombuffer(b"".join(found["near"])).reshape(-1, len(zcols))
+            centres, done, still = C[i].tolist(), 0, False
+            while (most[i] is None or done < most[i]) and _moved(centres, C[i]) <= reach[i]:
+                new = _means(settled + _sums(X, nearest_np(X, np.array(centres))[0], k, bits), centres, bits)
+                if still := new == centres:
+                    break
+                centres, done = new, done + 1
+            return pd.DataFrame({"run": [r], "done": [done], "still": [still], "near": [len(X)], "centres": [np.array(centres).tobytes()]})
+
+        return (self.source.mapInPandas(split, "run int, settled binary, near binary").repartition(4 * len(runs), "run")
+                .groupBy("run").applyInPandas(steps, "run int, done int, still boolean, near bigint, centres binary").collect())
 
 
 def lloyd(points: DataFrame, zcols: list[str], starts: list[list[list[float]]],
@@ -230,49 +289,43 @@ def lloyd(points: DataFrame, zcols: list[str], starts: list[list[list[float]]],
 
     Each step assigns every point to its nearest centre and replaces each
     centre by the mean of its points; an empty cluster keeps its centre.  A
-    run stops at the first step in which no assignment changes, or after
-    ``max_steps`` steps where that is given.  All active runs share one pass per step.  Sums are
+    run stops at the first step that leaves all centres in place, or after
+    ``max_steps`` steps where that is given.  All active runs share their passes, and once
+    the centres of a run move little, one pass serves many of its steps.  Sums are
     exact (fixed-point integers), so a centre does not depend on how the
     points are partitioned.
     """
-    k, d = len(starts[0]), len(zcols)
+    k = len(starts[0])
     runs = [LloydRun(centres=[list(map(float, c)) for c in s]) for s in starts]
-    previous: list[list[list[float]] | None] = [None] * len(runs)
     bits = _fixed_point_bits(points, zcols)
-    plan = _StepPlan(points, zcols, k)
-    for step in count(1) if max_steps is None else range(1, max_steps + 1):
-        active = [r for r in range(len(runs)) if not runs[r].converged]
-        if not active:
-            break
-        C = np.array([runs[r].centres for r in active], dtype=float)
-        P = None if any(previous[r] is None for r in active) else np.array([previous[r] for r in active])
-        rows = plan.run(active, C, P, bits)
-        by_run: dict[int, dict[int, object]] = {r: {} for r in active}
-        for row in rows:
-            by_run[row["run"]][row["cluster"]] = row
-        for r in active:
-            run = runs[r]
-            new, sizes = [], []
-            for j in range(k):
-                row = by_run[r].get(j)
-                if row is None:
-                    new.append(run.centres[j])
-                    sizes.append(0)
-                    continue
-                n = int(row["n"])
-                new.append([(int(row[f"hi{i}"]) * (1 << _HALF) + int(row[f"lo{i}"])) / (n << bits[i])
-                            if bits[i] >= 0 else
-                            (int(row[f"hi{i}"]) * (1 << _HALF) + int(row[f"lo{i}"])) * (1 << -bits[i]) / n
-                            for i in range(d)])
-                sizes.append(n)
-            changed = sum(int(row["changed"]) for row in by_run[r].values())
-            run.steps, run.sizes, run.means = step, sizes, new
-            run.cost = float(sum(row["cost"] for row in by_run[r].values()))
-            if previous[r] is not None and changed == 0:
-                run.converged = True
-            elif step != max_steps:
-                previous[r] = run.centres
-                run.centres = new
+    plan = _StepPlan(points, zcols, k, bits)
+    reach, slow = [0.1] * len(runs), set()
+
+    def fit_reach(r: int, near: int) -> None:
+        reach[r] *= min(4.0, 0.8 * min(NEAR_SHARE * sum(runs[r].sizes), NEAR_MOST) / max(near, 1))
+
+    while active := [r for r, run in enumerate(runs) if not run.converged and run.steps != max_steps]:
+        whole = [r for r in active if r not in slow]
+        rows = plan.run(whole, np.array([runs[r].centres for r in whole]), [reach[r] for r in whole]) if whole else []
+        for r in whole:
+            run, found = runs[r], {row["cluster"]: row for row in rows if row["run"] == r}
+            sums = [[int(found[j][p]) for p in plan.parts] if j in found else [0] * len(plan.parts) for j in range(k)]
+            run.means, run.sizes, run.steps = _means(sums, run.centres, bits), [s[0] for s in sums], run.steps + 1
+            run.cost = float(sum(row["cost"] for row in found.values()))
+            run.converged = run.means == run.centres
+            if not run.converged and run.steps != max_steps:
+                fit_reach(r, sum(row["near"] for row in found.values()))
+                if _moved(run.means, run.centres) < reach[r] and run.steps + 1 != max_steps:
+                    slow.add(r)
+                run.centres = run.means
+        ahead = sorted(slow)
+        most = [None if max_steps is None else max_steps - runs[r].steps - 1 for r in ahead]  # the last step is a whole one
+        for row in plan.carry_on(ahead, np.array([runs[r].centres for r in ahead]), [reach[r] for r in ahead], most) if ahead else []:
+            r, run = row["run"], runs[row["run"]]
+            run.steps, run.centres = run.steps + row["done"], np.frombuffer(row["centres"]).reshape(k, -1).tolist()
+            fit_reach(r, row["near"])
+            if row["still"] or run.steps + 1 == max_steps:
+                slow.remove(r)
     return runs
 
 

@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seedsight.features import CLUSTER_FEATURES
+from seedsight.operators import kmeans
 from seedsight.plans import archetypes as A
 from seedsight.plans.matchups import underdogs_from
 from seedsight.sources.tables import RawTables
@@ -255,3 +256,44 @@ def test_few_earlier_rows_still_score_a_season(spark, sf0001):
     model, scored = A.score_new_season(chosen, 2024)
     assert len(model.centres) == 3
     assert sorted(r.GameID for r in scored.collect()) == ids[3:]
+
+
+def plain_lloyd(X, C, max_steps=None):
+    """Centres of the last assignment, and steps, with a look at all points in each step."""
+    C, steps = np.array(C, dtype=float), 0
+    while True:
+        a = ((X[:, None, :] - C[None]) ** 2).sum(-1).argmin(1)
+        new = np.array([X[a == j].mean(0) if (a == j).any() else C[j] for j in range(len(C))])
+        steps += 1
+        if steps == max_steps or np.allclose(new, C, rtol=0, atol=1e-12):
+            return C, steps
+        C = new
+
+
+@pytest.fixture(scope="module")
+def cloud(spark):
+    """Points without clear clusters, on which k-means takes many steps."""
+    X = np.random.default_rng(3).normal(size=(3000, 3))
+    return X, spark.createDataFrame([tuple(map(float, x)) for x in X], "a double, b double, c double").repartition(4)
+
+
+@pytest.fixture
+def passes(monkeypatch):
+    """Lists that grow with each pass over the points."""
+    done = []
+    for name in ("run", "carry_on"):
+        step = getattr(kmeans._StepPlan, name, None)
+        if step is not None:
+            monkeypatch.setattr(kmeans._StepPlan, name, lambda *args, step=step: done.append(1) or step(*args))
+    return done
+
+
+def test_several_starts_take_fewer_passes_than_steps(cloud, passes):
+    X, points = cloud
+    starts = [X[i:i + 5].tolist() for i in (0, 5)]
+    runs = kmeans.lloyd(points, ["a", "b", "c"], starts)
+    for run, start in zip(runs, starts):
+        centres, steps = plain_lloyd(X, start)
+        assert run.converged and run.steps == steps and sum(run.sizes) == len(X)
+        assert np.allclose(run.centres, centres, rtol=0, atol=1e-9)
+    assert len(passes) < 0.7 * max(r.steps for r in runs)
