@@ -297,3 +297,12 @@ def test_several_starts_take_fewer_passes_than_steps(cloud, passes):
         assert run.converged and run.steps == steps and sum(run.sizes) == len(X)
         assert np.allclose(run.centres, centres, rtol=0, atol=1e-9)
     assert len(passes) < 0.7 * max(r.steps for r in runs)
+
+
+def test_fixed_start_stops_after_the_steps_it_may_take(cloud, passes):
+    X, points = cloud
+    run = kmeans.lloyd(points, ["a", "b", "c"], [X[:5].tolist()], 25)[0]
+    centres, steps = plain_lloyd(X, X[:5], 25)
+    assert (run.steps, run.converged) == (steps, False) == (25, False)
+    assert np.allclose(run.centres, centres, rtol=0, atol=1e-9)
+    assert len(passes) < 25
