@@ -306,3 +306,14 @@ def test_fixed_start_stops_after_the_steps_it_may_take(cloud, passes):
     assert (run.steps, run.converged) == (steps, False) == (25, False)
     assert np.allclose(run.centres, centres, rtol=0, atol=1e-9)
     assert len(passes) < 25
+
+
+def test_runs_of_different_cluster_counts_share_their_passes(cloud, passes):
+    X, points = cloud
+    starts = [[*X[:k].tolist(), *[[np.inf] * 3] * (6 - k)] for k in (2, 4, 6)]
+    runs = kmeans.lloyd(points, ["a", "b", "c"], starts, 300)
+    for k, run in zip((2, 4, 6), runs):
+        centres, steps = plain_lloyd(X, X[:k], 300)
+        assert run.steps == steps and np.allclose(run.centres[:k], centres, rtol=0, atol=1e-9)
+        assert run.sizes[k:] == [0] * (6 - k) and np.isinf(run.centres[k:]).all()
+    assert len(passes) < 0.7 * max(r.steps for r in runs)
