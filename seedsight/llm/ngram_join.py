@@ -1,16 +1,18 @@
 """Exact Jaccard join of documents on their word n-grams.
 
-Two sets of similarity t differ in at most (1 - t) / (1 + t) of their sizes'
-sum.  For each band of sizes, n-grams are dealt into so many segments that two
-similar sets must agree in one, or differ by one n-gram at most in one of
-those that also index their subsets with one n-gram left out.  How many do so
-follows from the costs at the number of sets in the band.  Sets that share an
-entry are compared exactly.
+N-grams are put in one order for all sets, those of few texts first.  A set of
+size s that is similar to another shares ``similarity * s`` n-grams with it at
+least, so that both have one of them among the first of their own, of which the
+index holds as many as it takes.  N-grams of passages that many texts share come
+last and are hardly ever there.  How many texts have an n-gram is counted in a
+table of fixed size, where n-grams may share a cell: that can lengthen the work,
+but no pair is lost.  Sets that share an entry are compared exactly.
 
 A group of near copies shares many entries.  Each member is compared with one
-other first, most of them with the same one, and this is repeated with other
-hubs while it joins some.  Only members that this leaves apart meet in pairs, and only if their sizes and the parities of their n-grams'
-hashes allow it: sets differ in at least as many n-grams as they do in parities.
+other first, the one that has the fewest n-grams of its own, and this is repeated with other
+hubs while it joins some.  Only members that this leaves apart meet in pairs, and only if their sizes, the
+places of the shared n-gram and the parities of their n-grams' hashes allow it: sets differ in at least as
+many n-grams as they do in parities.
 
 That finds the groups, but not all similar pairs in them.  To count those, each
 group's sets are dealt into blocks of bounded size, every two blocks of a group
@@ -19,12 +21,12 @@ are compared set by set, and only the counts leave a task.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from fractions import Fraction
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,10 +36,8 @@ from seedsight.llm.encoding import in_parts
 from seedsight.llm.tables import read, saved
 from seedsight.llm.words import mixed, ngrams, words
 
-#: bands of set sizes grow by this factor
-BAND = 1.25
-#: cost of an accidental candidate, in index entries: most are compared by size and parities alone
-CANDIDATE_COST = 0.2
+#: cells in which the texts of an n-gram are counted, and the pieces in which the counts are added up
+CELLS, PIECES = 1 << 22, 64
 ELEMENT = np.uint64((1 << 48) - 1)
 #: 64-bit words of parities for each set
 PARITIES = 16
@@ -67,55 +67,40 @@ def ngram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     return keys & ELEMENT, np.searchsorted(keys >> np.uint64(48), np.arange(len(sizes) + 1))
 
 
-def band(size: np.ndarray) -> np.ndarray:
-    """The band of a set's size, from 0."""
-    return np.floor(np.log(np.maximum(size, 1)) / math.log(BAND) + 1e-9).astype(np.int64)
+def commonness(docs: DataFrame, n: int) -> np.ndarray:
+    """For each cell of n-grams about eight times the logarithm of the number of texts that have them."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(CELLS, np.uint32)
+        for batch in in_parts(batches):
+            np.add.at(counts, mixed(ngram_sets(batch.column(1), n)[0]) % np.uint64(CELLS), np.uint32(1))
+        if counts.any():
+            pieces = np.minimum(counts, 255).astype(np.uint8).reshape(PIECES, -1)
+            yield pa.RecordBatch.from_arrays([pa.array(range(PIECES), pa.int32()), pa.array([p.tobytes() for p in pieces])], ["piece", "counts"])
 
+    def add(found: pd.DataFrame) -> pd.DataFrame:
+        total = np.zeros(CELLS // PIECES)
+        for counts in found["counts"]:
+            total += np.frombuffer(counts, np.uint8)
+        return pd.DataFrame({"piece": found["piece"][:1], "counts": [np.rint(8 * np.log2(1 + total)).astype(np.uint8).tobytes()]})
 
-def allocation(number: int, sets: int, similarity: Fraction) -> tuple[int, int]:
-    """Segments of band ``number``: all of them, and how many also index
-    one-deletion subsets, at the least cost for ``sets`` sets."""
-    largest = math.ceil(BAND ** (number + 1))
-    differing = math.floor((1 - similarity) / (1 + similarity) * 2 * largest)
-    size, best = BAND ** (number + 0.5), None
-    for deleting in range((differing + 1) // 2 + 1):
-        segments = differing + 1 - deleting
-        held = size / segments
-        entries = segments + deleting * held
-        chance = (segments - deleting) * math.exp(-2 * held) + deleting * ((1 + held) * math.exp(-held)) ** 2
-        cost = entries + CANDIDATE_COST * sets * chance
-        if best is None or cost < best[0]:
-            best = cost, segments, deleting
-    return best[1:]
+    schema = "piece int, counts binary"
+    found = dict(docs.mapInArrow(count, schema).groupBy("piece").applyInPandas(add, schema).collect())  # always 4 MB
+    return np.frombuffer(b"".join(found[i] for i in sorted(found)) or bytes(CELLS), np.uint8)
 
 
-def index_entries(elements: np.ndarray, starts: np.ndarray, plan: np.ndarray,
-                  similarity: Fraction) -> tuple[np.ndarray, np.ndarray]:
-    """Entries of each set in its own band and in those of larger partners: row and entry."""
+def index_entries(elements: np.ndarray, starts: np.ndarray, common: np.ndarray,
+                  similarity: Fraction) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, entry and place of the rarest n-grams of each set: as many as hold one of any similar set's."""
     sizes = np.diff(starts)
-    largest = np.floor(sizes * float(1 / similarity) + 1e-6).astype(np.int64)
-    lowest, highest = band(sizes), band(largest)
-    rows, entries = [], []
-    for step in range(int((highest - lowest).max(initial=0)) + 1):
-        use = np.flatnonzero((sizes > 0) & (lowest + step <= highest))
-        if not len(use):
-            continue
-        bands = lowest[use] + step
-        segments, deleting = plan[bands].T
-        row = np.repeat(np.arange(len(use)), sizes[use])
-        at = np.arange(len(row)) - np.repeat(np.cumsum(sizes[use]) - sizes[use], sizes[use]) + starts[use][row]
-        spread = mixed(elements[at] + (bands[row].astype(np.uint64) << np.uint64(50)))
-        segment = ((spread >> np.uint64(32)) * segments[row].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
-        first = np.cumsum(segments) - segments
-        total = np.zeros(int(segments.sum()), np.uint64)
-        np.add.at(total, first[row] + segment, spread)
-        owner = np.repeat(np.arange(len(use)), segments)
-        name = mixed(((np.arange(len(total)) - first[owner]).astype(np.uint64) << np.uint64(8)) + bands[owner].astype(np.uint64))
-        less = np.flatnonzero(segment < deleting[row])
-        where = (first[row] + segment)[less]
-        rows += [use[owner], use[row[less]]]
-        entries += [mixed(total ^ name), mixed((total[where] - spread[less]) ^ name[where])]
-    return (np.concatenate(rows), np.concatenate(entries)) if rows else (np.empty(0, np.int64), np.empty(0, np.uint64))
+    spread = mixed(elements)
+    # rows are below 2 ** 16; n-grams that are equal in the other 48 bits count as one here
+    keys = (np.repeat(np.arange(len(sizes)), sizes).astype(np.uint64) << np.uint64(48)
+            | common[spread % np.uint64(CELLS)].astype(np.uint64) << np.uint64(40) | spread >> np.uint64(24))
+    keys.sort()
+    places = np.arange(len(keys)) - np.repeat(starts[:-1], sizes)
+    needed = -(-sizes * similarity.numerator // similarity.denominator)
+    first = places <= np.repeat(sizes - needed, sizes)
+    return (keys[first] >> np.uint64(48)).astype(np.int64), keys[first] & ELEMENT, places[first]
 
 
 def set_names(elements: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -153,8 +138,8 @@ def _describe(docs: DataFrame, n: int) -> DataFrame:
     return docs.mapInArrow(run, f"id {docs.dtypes[0][1]}, n_shingles long, set_id long, parities array<long>, more_parities array<long>")
 
 
-def _index(docs: DataFrame, n: int, plan: np.ndarray, similarity: Fraction) -> DataFrame:
-    """``entry`` and ``set_id`` for all entries of all sets; a task names equal sets once."""
+def _index(docs: DataFrame, n: int, common: np.ndarray, similarity: Fraction) -> DataFrame:
+    """``entry``, ``place`` and ``set_id`` for all entries of all sets; a task names equal sets once."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         named: set[int] = set()
         for batch in in_parts(batches, most=1_000_000):
@@ -164,12 +149,13 @@ def _index(docs: DataFrame, n: int, plan: np.ndarray, similarity: Fraction) -> D
             for row, name in enumerate(names.tolist()):
                 fresh[row] = name not in named
                 named.add(name)
-            rows, entries = index_entries(elements, starts, plan, similarity)
+            rows, entries, places = index_entries(elements, starts, common, similarity)
             new = fresh[rows]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(entries[new].view(np.int64)), pa.array(names[rows[new]])], ["entry", "set_id"])
+                [pa.array(entries[new].view(np.int64)), pa.array(places[new], pa.int32()), pa.array(names[rows[new]])],
+                ["entry", "place", "set_id"])
 
-    return docs.mapInArrow(run, "entry long, set_id long")
+    return docs.mapInArrow(run, "entry long, place int, set_id long")
 
 
 def _elements(docs: DataFrame, n: int) -> DataFrame:
@@ -288,27 +274,25 @@ def _grouped(docs: DataFrame, n: int, similarity: Fraction, id_col: str, text_co
     ``component`` and ``size`` of each set with links; and the elements of those sets, among others."""
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     described = saved(_describe(texts, n), "ngram-sets")
-    number = F.floor(F.log(F.greatest("n_shingles", F.lit(1))) / math.log(BAND) + 1e-9)
-    counts = {r["band"]: r["count"] for r in described.groupBy(number.alias("band")).count().collect()}
-    plan = np.array([allocation(b, counts.get(b, 0) + counts.get(b - 1, 0), similarity) for b in range(max([0, *counts]) + 3)])
     met = Window.partitionBy("entry")
-    shared = saved(_index(texts, n, plan, similarity)
-                   .select("entry", F.min("set_id").over(met).alias("a"), F.max("set_id").over(met).alias("last"),
-                           F.col("set_id").alias("b")).where("a < last").drop("last").distinct(), "entries")
+    shared = saved(_index(texts, n, commonness(texts, n), similarity)
+                   .select("entry", "place", F.col("set_id").alias("b"), F.min(F.struct("place", "set_id")).over(met)["set_id"].alias("a"),
+                           F.min("set_id").over(met).alias("first"), F.max("set_id").over(met).alias("last"))
+                   .where("first < last").drop("first", "last").distinct(), "entries")
     sets = saved(described.groupBy("set_id").agg(F.min("id").alias("first_id"), F.first("n_shingles").alias("size"),
                                                  F.first("parities").alias("parities"),
                                                  F.first("more_parities").alias("more_parities")), "sets")
     members, marks = sets.select("set_id", "first_id", "size"), sets.drop("first_id")
     near = _may_be_similar(similarity)
-    pairs = (shared.where("a < b").select("a", "b").distinct().join(marks.alias("x"), F.col("a") == F.col("x.set_id"))
+    pairs = (shared.where("a <> b").groupBy("a", "b").count().join(marks.alias("x"), F.col("a") == F.col("x.set_id"))
              .join(marks.alias("y"), F.col("b") == F.col("y.set_id")).where(near)
-             .groupBy("b").agg(F.min("a").alias("a")).select("a", "b"))  # copies of a text mostly meet the same one
+             .groupBy("b").agg(F.max(F.struct("count", "a"))["a"].alias("a")).select("a", "b"))
     links, elements = _verified(saved(pairs, "pairs"), texts, members, n, similarity)
 
     def still_apart(joined: DataFrame) -> DataFrame:
-        """``entry``, ``b`` and ``component`` of the entries whose sets are not all joined, stored."""
+        """``entry``, ``place``, ``b`` and ``component`` of the entries whose sets are not all joined, stored."""
         apart = shared.join(joined.withColumnRenamed("node", "b"), "b", "left").select(
-            "entry", "b", F.coalesce("component", "b").alias("component"))
+            "entry", "place", "b", F.coalesce("component", "b").alias("component"))
         split = apart.groupBy("entry").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("entry")
         return saved(apart.join(split, "entry"), "apart")
 
@@ -331,7 +315,10 @@ def _grouped(docs: DataFrame, n: int, similarity: Fraction, id_col: str, text_co
         joined = components(links)
         rest = still_apart(joined)
     marked = rest.join(marks.withColumnRenamed("set_id", "b"), "b")
-    pairs = (marked.alias("x").join(marked.alias("y"), (F.col("x.entry") == F.col("y.entry")) & near & (F.col("x.component") < F.col("y.component")))
+    # of the n-grams that two sets share, none comes before the first
+    enough = (F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place")) * (similarity.numerator + similarity.denominator)
+              >= (F.col("x.size") + F.col("y.size")) * similarity.numerator)
+    pairs = (marked.alias("x").join(marked.alias("y"), (F.col("x.entry") == F.col("y.entry")) & enough & near & (F.col("x.component") < F.col("y.component")))
              .select(F.least("x.b", "y.b").alias("a"), F.greatest("x.b", "y.b").alias("b")).distinct())
     more_links, more_elements = _verified(saved(pairs, "pairs"), texts, members, n, similarity)
     grouped = members.join(components(links.union(more_links)).withColumnRenamed("node", "set_id"), "set_id")
