@@ -8,6 +8,10 @@ last and are hardly ever there.  How many texts have an n-gram is counted in a
 table of fixed size, where n-grams may share a cell: that can lengthen the work,
 but no pair is lost.  Sets that share an entry are compared exactly.
 
+The n-grams of a passage are entries of the same sets.  Those count as one
+entry, with each set's first place among them: sets meet once for a passage,
+however long it is.
+
 A group of near copies shares many entries.  Each member is compared with one
 other first, the one that has the fewest n-grams of its own, and this is repeated with other
 hubs while it joins some.  Only members that this leaves apart meet in pairs, and only if their sizes, the
@@ -269,32 +273,45 @@ def _links(grouped: DataFrame, elements: DataFrame, similarity: Fraction, block:
     return within.union(across).mapInArrow(run, "set_id long, links long").groupBy("set_id").agg(F.sum("links").alias("links"))
 
 
+def shared_entries(index: DataFrame) -> DataFrame:
+    """``entry``, ``place``, ``b``, ``a`` and ``times`` for the entries of ``index`` that several sets share.
+
+    ``b`` is a set and ``a`` the one that has the fewest n-grams before the entry.  Entries of the same sets become
+    one, of which ``times`` were put together in the row."""
+    met = Window.partitionBy("entry")
+    # set names are hashes: the sums of their halves, the least and the greatest tell which sets meet
+    halves = F.shiftright("set_id", 32), F.col("set_id").bitwiseAND(F.lit((1 << 32) - 1))
+    return (index.select("place", F.col("set_id").alias("b"), F.min(F.struct("place", "set_id")).over(met)["set_id"].alias("a"),
+                         F.min("set_id").over(met).alias("first"), F.max("set_id").over(met).alias("last"),
+                         *(F.sum(half).over(met).alias(f"sum_{i}") for i, half in enumerate(halves)))
+            .where("first < last").groupBy(F.xxhash64("first", "last", "sum_0", "sum_1").alias("entry"), "b", "a")
+            .agg(F.min("place").alias("place"), F.count("*").alias("times")).select("entry", "place", "b", "a", "times"))
+
+
 def _grouped(docs: DataFrame, n: int, similarity: Fraction, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Each row's id, ``n_shingles``, ``component_id`` and ``set_id``; the
     ``component`` and ``size`` of each set with links; and the elements of those sets, among others."""
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     described = saved(_describe(texts, n), "ngram-sets")
     met = Window.partitionBy("entry")
-    shared = saved(_index(texts, n, commonness(texts, n), similarity)
-                   .select("entry", "place", F.col("set_id").alias("b"), F.min(F.struct("place", "set_id")).over(met)["set_id"].alias("a"),
-                           F.min("set_id").over(met).alias("first"), F.max("set_id").over(met).alias("last"))
-                   .where("first < last").drop("first", "last").distinct(), "entries")
+    shared = saved(shared_entries(_index(texts, n, commonness(texts, n), similarity)), "entries")
     sets = saved(described.groupBy("set_id").agg(F.min("id").alias("first_id"), F.first("n_shingles").alias("size"),
                                                  F.first("parities").alias("parities"),
                                                  F.first("more_parities").alias("more_parities")), "sets")
     members, marks = sets.select("set_id", "first_id", "size"), sets.drop("first_id")
     near = _may_be_similar(similarity)
-    pairs = (shared.where("a <> b").groupBy("a", "b").count().join(marks.alias("x"), F.col("a") == F.col("x.set_id"))
+    pairs = (shared.where("a <> b").groupBy("a", "b").agg(F.sum("times").alias("count")).join(marks.alias("x"), F.col("a") == F.col("x.set_id"))
              .join(marks.alias("y"), F.col("b") == F.col("y.set_id")).where(near)
              .groupBy("b").agg(F.max(F.struct("count", "a"))["a"].alias("a")).select("a", "b"))
     links, elements = _verified(saved(pairs, "pairs"), texts, members, n, similarity)
 
     def still_apart(joined: DataFrame) -> DataFrame:
         """``entry``, ``place``, ``b`` and ``component`` of the entries whose sets are not all joined, stored."""
-        apart = shared.join(joined.withColumnRenamed("node", "b"), "b", "left").select(
-            "entry", "place", "b", F.coalesce("component", "b").alias("component"))
-        split = apart.groupBy("entry").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("entry")
-        return saved(apart.join(split, "entry"), "apart")
+        apart = (shared.groupBy("entry", "b").agg(F.min("place").alias("place"))
+                 .join(joined.withColumnRenamed("node", "b"), "b", "left")
+                 .select("entry", "place", "b", F.coalesce("component", "b").alias("component")))
+        return saved(apart.select("*", F.min("component").over(met).alias("x"), F.max("component").over(met).alias("y"))
+                     .where("x < y").drop("x", "y"), "apart")
 
     joined = components(links)
     rest = still_apart(joined)
@@ -302,8 +319,8 @@ def _grouped(docs: DataFrame, n: int, similarity: Fraction, id_col: str, text_co
         # all sets of an entry are compared with one of them, and a set with one such hub alone; names are hashes, so
         # that flipping the same bits of all puts them into another random order
         flip = int(mixed(np.array([turn], np.uint64)).view(np.int64)[0])
-        hubs = rest.groupBy("entry").agg(F.min(F.col("b").bitwiseXOR(F.lit(flip))).alias("hub"))
-        pairs = (rest.join(hubs, "entry").select("b", "component", F.col("hub").bitwiseXOR(F.lit(flip)).alias("a")).distinct()
+        hub = F.min(F.col("b").bitwiseXOR(F.lit(flip))).over(met)
+        pairs = (rest.select("b", "component", hub.bitwiseXOR(F.lit(flip)).alias("a")).distinct()
                  .join(joined.select(F.col("node").alias("a"), F.col("component").alias("other")), "a", "left")
                  .where(F.col("component") != F.coalesce("other", "a")).select("a", "b")
                  .join(marks.alias("x"), F.col("a") == F.col("x.set_id")).join(marks.alias("y"), F.col("b") == F.col("y.set_id"))
