@@ -1,8 +1,9 @@
 """Byte-pair encoding and decoding.
 
-The ranks of adjacent pairs stand in the leaves of a segment tree.  Its root
-names the leftmost pair of lowest rank; merging it changes three leaves and
-their ancestors, until no pair can be merged.
+The leftmost pair of lowest rank is merged until no pair can be.  Short words
+are searched for it from end to end.  For long ones the ranks of adjacent pairs
+stand in the leaves of a segment tree whose root names that pair; merging it
+changes three leaves and their ancestors.
 """
 
 from __future__ import annotations
@@ -22,6 +23,23 @@ from seedsight.llm.encoding import REMEMBERED, chunks, in_parts, tokenizer_path
 from seedsight.llm.tables import read
 
 NEVER = 1 << 62
+#: symbols up to which a search from end to end is faster than a tree
+SHORT = 64
+WHITE = regex.compile(r"\s+")
+
+
+def merge_short(symbols: list[int], ranks: dict[tuple[int, int], int], merged: list[int]) -> list[int]:
+    """The same as ``merge``, in time that grows with the square of the length."""
+    found = [ranks.get(pair, NEVER) for pair in zip(symbols, symbols[1:])]
+    while found and (rank := min(found)) != NEVER:
+        i = found.index(rank)
+        symbols[i:i + 2] = [merged[rank]]
+        del found[i]
+        if i:
+            found[i - 1] = ranks.get((symbols[i - 1], symbols[i]), NEVER)
+        if i < len(found):
+            found[i] = ranks.get((symbols[i], symbols[i + 1]), NEVER)
+    return symbols
 
 
 def merge(symbols: list[int], ranks: dict[tuple[int, int], int], merged: list[int]) -> list[int]:
@@ -96,7 +114,8 @@ class WordPairs:
         ids = self.by_word.get(word)
         if ids is None:
             data = word.encode()
-            ids = merge([*(self.inner[b] for b in data[:-1]), self.last[data[-1]]], self.ranks, self.merged)
+            symbols = [*map(self.inner.__getitem__, data[:-1]), self.last[data[-1]]]
+            ids = (merge_short if len(symbols) <= SHORT else merge)(symbols, self.ranks, self.merged)
             if len(self.by_word) >= REMEMBERED:
                 self.by_word.clear()
             self.by_word[word] = ids
@@ -104,13 +123,16 @@ class WordPairs:
 
     def encode(self, text: str | None) -> list[int]:
         """The ids of ``text``; none for null."""
+        word = (text or "").removeprefix(" ")
+        if word.isascii() and word.isalpha():
+            return self.word(word.lower())
         ids = []
         for part in self.split.split(text or ""):
             if part in self.special:
                 ids.append(self.special[part])
             elif part:
                 # letter by letter: the lower case of a letter does not depend on its neighbours
-                text = regex.sub(r"\s+", " ", _composed(part))
+                text = WHITE.sub(" ", _composed(part))
                 text = text.lower() if text.isascii() else "".join(map(str.lower, text))
                 ids += [i for word in self.words.findall(text) for i in self.word(word)]
         return ids
