@@ -143,7 +143,7 @@ def _describe(docs: DataFrame, n: int) -> DataFrame:
 
 
 def _index(docs: DataFrame, n: int, common: np.ndarray, similarity: Fraction) -> DataFrame:
-    """``entry``, ``place`` and ``set_id`` for all entries of all sets; a task names equal sets once."""
+    """``entry``, ``place``, ``size`` and ``set_id`` for all entries of all sets; a task names equal sets once."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         named: set[int] = set()
         for batch in in_parts(batches, most=1_000_000):
@@ -156,10 +156,11 @@ def _index(docs: DataFrame, n: int, common: np.ndarray, similarity: Fraction) ->
             rows, entries, places = index_entries(elements, starts, common, similarity)
             new = fresh[rows]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(entries[new].view(np.int64)), pa.array(places[new], pa.int32()), pa.array(names[rows[new]])],
-                ["entry", "place", "set_id"])
+                [pa.array(entries[new].view(np.int64)), pa.array(places[new], pa.int32()),
+                 pa.array(np.diff(starts)[rows[new]], pa.int32()), pa.array(names[rows[new]])],
+                ["entry", "place", "size", "set_id"])
 
-    return docs.mapInArrow(run, "entry long, place int, set_id long")
+    return docs.mapInArrow(run, "entry long, place int, size int, set_id long")
 
 
 def _elements(docs: DataFrame, n: int) -> DataFrame:
@@ -273,6 +274,23 @@ def _links(grouped: DataFrame, elements: DataFrame, similarity: Fraction, block:
     return within.union(across).mapInArrow(run, "set_id long, links long").groupBy("set_id").agg(F.sum("links").alias("links"))
 
 
+def with_partners(index: DataFrame, similarity: Fraction) -> DataFrame:
+    """The rows of ``index`` but for sets that are similar to no other one of their entry, by sizes and places.
+
+    Most n-grams that two texts have by chance go here.  Similar sets keep the first n-gram that they share: all that
+    they have in common stands there or later, which limits the size of the other set."""
+    top, both = similarity.numerator, similarity.numerator + similarity.denominator
+    size = F.col("size").cast("long") * top
+    reach = (F.col("size") - F.col("place")).cast("long") * both - size  # the other's size at most, times top
+    by_size = Window.partitionBy("entry").orderBy("size")
+    smaller = (F.max("reach").over(by_size.rowsBetween(Window.unboundedPreceding, -1)) >= F.col("scaled")) & (
+        F.first("scaled").over(by_size.rowsBetween(Window.unboundedPreceding, 0)) <= F.col("reach"))
+    larger = F.lead("scaled").over(by_size) <= F.col("reach")
+    return (index.select("*", size.alias("scaled"), reach.alias("reach"))
+            .select(*index.columns, (F.coalesce(smaller, F.lit(False)) | F.coalesce(larger, F.lit(False))).alias("partner"))
+            .where("partner").select(index.columns))
+
+
 def shared_entries(index: DataFrame) -> DataFrame:
     """``entry``, ``place``, ``b``, ``a`` and ``times`` for the entries of ``index`` that several sets share.
 
@@ -294,7 +312,7 @@ def _grouped(docs: DataFrame, n: int, similarity: Fraction, id_col: str, text_co
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     described = saved(_describe(texts, n), "ngram-sets")
     met = Window.partitionBy("entry")
-    shared = saved(shared_entries(_index(texts, n, commonness(texts, n), similarity)), "entries")
+    shared = saved(shared_entries(with_partners(_index(texts, n, commonness(texts, n), similarity), similarity)), "entries")
     sets = saved(described.groupBy("set_id").agg(F.min("id").alias("first_id"), F.first("n_shingles").alias("size"),
                                                  F.first("parities").alias("parities"),
                                                  F.first("more_parities").alias("more_parities")), "sets")
